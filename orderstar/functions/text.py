@@ -40,18 +40,24 @@ def _regex_literal(sep: str) -> str:
     return "".join("\\" + ch if ch in ".^$*+?()[]{}|\\" else ch for ch in sep)
 
 
-def _fold(value):
-    if not isinstance(value, str):
-        return value
-    return " ".join(unicodedata.normalize("NFC", value).lower().split())
+def _fold_udf():
+    # Built in a closure so executors receive the function itself and need
+    # nothing beyond the standard library to run it.
+    def fold(value):
+        if not isinstance(value, str):
+            return value
+        return " ".join(unicodedata.normalize("NFC", value).lower().split())
 
+    def fold_batch(s: pd.Series) -> pd.Series:
+        return s.map(fold)
 
-@F.pandas_udf(T.StringType())
-def _fold_batch(s: pd.Series) -> pd.Series:
-    # Spark has no Unicode normalization function; Arrow batches keep this cheap.
-    return s.map(_fold)
+    return F.pandas_udf(fold_batch, T.StringType())
 
 
 def fold_name(name: Column) -> Column:
-    """NFC form, lower case, trimmed, inner white space runs reduced to one space."""
-    return _fold_batch(name)
+    """NFC form, lower case, trimmed, inner white space runs reduced to one space.
+
+    Spark has no Unicode normalization function, so this one step runs as an
+    Arrow-batched pandas function.
+    """
+    return _fold_udf()(name)

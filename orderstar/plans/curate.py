@@ -62,6 +62,8 @@ def curate(source: DataFrame, rates: DataFrame, spec: FeedSpec,
     newest = latest_delivery(paid, keys, "stg_last_modified")
     day_rate = checked_broadcast(
         rates.select(F.col("exchange_date"), F.col(spec.rate_column).alias("_rate")))
+    # checked_broadcast caches the projection; the daily table itself is
+    # cached by the caller, so each country only re-reads it from memory.
     joined = newest.join(day_rate, newest["order_dt"] == day_rate["exchange_date"], "left")
     rate = default_rate(F.col("_rate"), default)
     cols = {
@@ -107,7 +109,7 @@ def union_feeds(*frames: DataFrame, distinct: bool = False) -> DataFrame:
 # ---------------------------------------------------------------- entry points
 
 def load_daily_rates(spark: SparkSession, root: str) -> DataFrame:
-    return daily_rates(load_rates(spark, root))
+    return daily_rates(load_rates(spark, root)).cache()
 
 
 def curate_country(spark: SparkSession, root: str, country: str,

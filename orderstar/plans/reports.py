@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.calendar import day_type, month_start, months_between_starts
 from orderstar.functions.text import brand, fill_unknown, key_part
+from orderstar.plans.curate import with_curated_sales
 
 REVENUE = "decimal(38,8)"
 CUSTOMER = ["customer_name", "contact_no", "shipping_address"]
@@ -238,3 +239,160 @@ def promo_discount_depth(sales: DataFrame) -> DataFrame:
     discount = 1 - F.col("local_total_order_amt").cast("double") / listed.cast("double")
     return (usable.groupBy("country", fill_unknown(F.col("promotion_code")).alias("promo_code"))
             .agg(F.count(F.lit(1)).alias("rows_used"), F.avg(discount).alias("avg_discount")))
+
+
+# ---------------------------------------------------------------- DuckDB statements
+# The same reports stated in DuckDB over the landed tables, used to test the
+# Spark jobs.  ``sales`` is the curated rows that carry an order date.
+
+
+
+_REV = "CAST(sum(us_total_order_amt) AS DECIMAL(38,8))"
+_CUST = "customer_name, contact_no, shipping_address"
+
+REVENUE_BY_COUNTRY_YEAR_BRAND_SQL = with_curated_sales(f"""
+SELECT country, CAST(year(order_dt) AS INTEGER) AS order_year, split_part(mobile_key, '/', 1) AS brand,
+       count(*) AS orders, {_REV} AS usd_revenue
+FROM sales GROUP BY ALL""")
+
+MONTHLY_REVENUE_BY_COUNTRY_SQL = with_curated_sales(f"""
+SELECT country, CAST(date_trunc('month', order_dt) AS DATE) AS order_month, count(*) AS orders,
+       CAST(coalesce(sum(order_quantity), 0) AS BIGINT) AS units, {_REV} AS usd_revenue,
+       CAST(sum(usd_tax_amt) AS DECIMAL(38,8)) AS usd_tax
+FROM sales GROUP BY ALL""")
+
+DAILY_REVENUE_BY_REGION_SQL = with_curated_sales(f"""
+SELECT region, order_dt, count(*) AS orders, {_REV} AS usd_revenue FROM sales GROUP BY ALL""")
+
+MEMORY_TIER_SALES_SQL = with_curated_sales(f"""
+SELECT country,
+       CASE WHEN len(string_split(mobile_key, '/')) >= 4 THEN string_split(mobile_key, '/')[4] END AS memory,
+       CAST(coalesce(sum(order_quantity), 0) AS BIGINT) AS units, {_REV} AS usd_revenue
+FROM sales GROUP BY ALL""")
+
+CUSTOMER_REPEAT_PURCHASE_SQL = with_curated_sales(f"""
+, per AS (SELECT country, {_CUST}, count(DISTINCT order_id) AS n FROM sales GROUP BY ALL)
+SELECT country, count(*) AS customers, count(*) FILTER (WHERE n >= 2) AS repeat_customers,
+       CAST(count(*) FILTER (WHERE n >= 2) AS DOUBLE) / count(*) AS repeat_share
+FROM per GROUP BY country""")
+
+_CUSTOMER_MONTHS = f"""
+, cm AS (SELECT country, {_CUST}, CAST(date_trunc('month', order_dt) AS DATE) AS order_month,
+                sum(us_total_order_amt) AS rev FROM sales GROUP BY ALL)
+, cmf AS (SELECT *, min(order_month) OVER (PARTITION BY country, {_CUST}) AS cohort_month FROM cm)"""
+
+CUSTOMER_FIRST_ORDER_COHORTS_SQL = with_curated_sales(_CUSTOMER_MONTHS + """
+SELECT country, cohort_month, CAST(date_diff('month', cohort_month, order_month) AS INTEGER) AS months_since,
+       count(*) AS active_customers, CAST(sum(rev) AS DECIMAL(38,8)) AS usd_revenue
+FROM cmf GROUP BY ALL""")
+
+NEW_VS_RETURNING_REVENUE_SQL = with_curated_sales(_CUSTOMER_MONTHS + """
+SELECT country, order_month, CASE WHEN order_month = cohort_month THEN 'new' ELSE 'returning' END AS customer_type,
+       count(*) AS customers, CAST(sum(rev) AS DECIMAL(38,8)) AS usd_revenue
+FROM cmf GROUP BY ALL""")
+
+REVENUE_VS_TRAILING_AVERAGE_SQL = with_curated_sales("""
+, d AS (SELECT country, order_dt, sum(us_total_order_amt) AS rev FROM sales GROUP BY ALL)
+, f AS (SELECT country, min(order_dt) AS fd FROM d GROUP BY country)
+, t AS (
+  SELECT d.country, d.order_dt, d.rev,
+         CASE WHEN d.order_dt - 28 >= f.fd THEN
+           CAST((SELECT coalesce(sum(e.rev), 0) FROM d e
+                 WHERE e.country = d.country AND e.order_dt >= d.order_dt - 28 AND e.order_dt < d.order_dt)
+                AS DOUBLE) / 28 END AS trailing_avg
+  FROM d JOIN f USING (country))
+SELECT country, order_dt, CAST(rev AS DECIMAL(38,8)) AS usd_revenue, trailing_avg,
+       CASE WHEN trailing_avg IS NOT NULL AND trailing_avg <> 0 THEN CAST(rev AS DOUBLE) / trailing_avg END AS ratio
+FROM t""")
+
+CUMULATIVE_REVENUE_YTD_SQL = with_curated_sales("""
+, d AS (SELECT country, order_dt, sum(us_total_order_amt) AS rev FROM sales GROUP BY ALL)
+SELECT country, order_dt, CAST(rev AS DECIMAL(38,8)) AS usd_revenue,
+       CAST(sum(rev) OVER (PARTITION BY country, year(order_dt) ORDER BY order_dt) AS DECIMAL(38,8)) AS ytd_revenue
+FROM d""")
+
+REVENUE_ROLLUP_SQL = with_curated_sales(f"""
+SELECT country, CAST(year(order_dt) AS INTEGER) AS order_year, split_part(mobile_key, '/', 1) AS brand,
+       CAST(CASE GROUPING(country, year(order_dt), split_part(mobile_key, '/', 1))
+            WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END AS INTEGER) AS grouping_level,
+       count(*) AS orders, {_REV} AS usd_revenue
+FROM sales GROUP BY ROLLUP (country, year(order_dt), split_part(mobile_key, '/', 1))""")
+
+AVERAGE_ORDER_VALUE_BY_COUNTRY_MONTH_SQL = with_curated_sales("""
+SELECT country, CAST(date_trunc('month', order_dt) AS DATE) AS order_month, count(*) AS orders,
+       CAST(sum(us_total_order_amt) AS DOUBLE) / count(*) AS avg_order_usd,
+       max(us_total_order_amt) AS max_order_usd
+FROM sales GROUP BY ALL""")
+
+TOP_PRODUCTS_BY_REVENUE_SQL = with_curated_sales(f"""
+, per AS (SELECT country, mobile_key, count(*) AS orders, {_REV} AS usd_revenue FROM sales GROUP BY ALL)
+SELECT country, CAST(product_rank AS INTEGER) AS product_rank, mobile_key, orders, usd_revenue FROM (
+  SELECT *, row_number() OVER (PARTITION BY country ORDER BY usd_revenue DESC, mobile_key ASC NULLS FIRST)
+         AS product_rank FROM per)
+WHERE product_rank <= 10""")
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = with_curated_sales(f"""
+, per AS (SELECT country, {_CUST}, count(*) AS orders, {_REV} AS usd_revenue FROM sales GROUP BY ALL)
+SELECT country, CAST(customer_rank AS INTEGER) AS customer_rank, {_CUST}, orders, usd_revenue FROM (
+  SELECT *, row_number() OVER (PARTITION BY country ORDER BY usd_revenue DESC,
+         customer_name ASC NULLS FIRST, contact_no ASC NULLS FIRST, shipping_address ASC NULLS FIRST)
+         AS customer_rank FROM per)
+WHERE customer_rank <= 10""")
+
+PROMO_CODE_PERFORMANCE_SQL = with_curated_sales(f"""
+SELECT country, coalesce(promotion_code, 'NA') AS promo_code, count(*) AS orders,
+       CAST(coalesce(sum(order_quantity), 0) AS BIGINT) AS units, {_REV} AS usd_revenue,
+       CAST(sum(us_total_order_amt) AS DOUBLE) / count(*) AS avg_order_usd
+FROM sales GROUP BY ALL""")
+
+PAYMENT_MIX_BY_COUNTRY_SQL = with_curated_sales(f"""
+, per AS (SELECT country, payment_method, count(*) AS orders, {_REV} AS usd_revenue FROM sales GROUP BY ALL)
+SELECT *, CAST(orders AS DOUBLE) / sum(orders) OVER (PARTITION BY country) AS order_share FROM per""")
+
+WEEKDAY_WEEKEND_REVENUE_SQL = with_curated_sales(f"""
+SELECT country, CASE WHEN isodow(order_dt) >= 6 THEN 'Weekend' ELSE 'Weekday' END AS day_type,
+       count(*) AS orders, {_REV} AS usd_revenue, count(DISTINCT order_dt) AS selling_days,
+       CAST(sum(us_total_order_amt) AS DOUBLE) / count(DISTINCT order_dt) AS usd_per_day
+FROM sales GROUP BY ALL""")
+
+QUARTERLY_REVENUE_GROWTH_SQL = with_curated_sales(f"""
+, q AS (SELECT country, CAST(year(order_dt) AS INTEGER) AS order_year, CAST(quarter(order_dt) AS INTEGER) AS order_quarter,
+               {_REV} AS usd_revenue FROM sales GROUP BY ALL)
+SELECT a.country, a.order_year, a.order_quarter, a.usd_revenue, b.usd_revenue AS prev_revenue,
+       CASE WHEN b.usd_revenue IS NOT NULL AND b.usd_revenue <> 0
+            THEN CAST(a.usd_revenue AS DOUBLE) / CAST(b.usd_revenue AS DOUBLE) - 1 END AS growth
+FROM q a LEFT JOIN q b ON a.country = b.country
+  AND b.order_year * 4 + b.order_quarter = a.order_year * 4 + a.order_quarter - 1""")
+
+BRAND_SHARE_BY_COUNTRY_MONTH_SQL = with_curated_sales(f"""
+, per AS (SELECT country, CAST(date_trunc('month', order_dt) AS DATE) AS order_month,
+                 split_part(mobile_key, '/', 1) AS brand, {_REV} AS usd_revenue FROM sales GROUP BY ALL)
+SELECT *, CASE WHEN sum(usd_revenue) OVER w <> 0
+               THEN CAST(usd_revenue AS DOUBLE) / CAST(sum(usd_revenue) OVER w AS DOUBLE) END AS revenue_share
+FROM per WINDOW w AS (PARTITION BY country, order_month)""")
+
+ORDER_DATE_BOUNDS_SQL = with_curated_sales("""
+SELECT country, min(order_dt) AS first_order_dt, max(order_dt) AS last_order_dt,
+       count(DISTINCT order_dt) AS selling_days FROM sales GROUP BY country
+UNION ALL
+SELECT 'ALL', min(order_dt), max(order_dt), count(DISTINCT order_dt) FROM sales HAVING count(*) > 0""")
+
+CUSTOMER_LIFETIME_SUMMARY_SQL = with_curated_sales(f"""
+SELECT country, {_CUST}, min(order_dt) AS first_order_dt, max(order_dt) AS last_order_dt,
+       count(DISTINCT order_id) AS orders, CAST(coalesce(sum(order_quantity), 0) AS BIGINT) AS units,
+       {_REV} AS usd_revenue
+FROM sales GROUP BY ALL""")
+
+TAX_RATE_BY_COUNTRY_MONTH_SQL = with_curated_sales("""
+, m AS (SELECT country, CAST(date_trunc('month', order_dt) AS DATE) AS order_month,
+               CAST(sum(local_total_order_amt) AS DECIMAL(38,2)) AS local_amount,
+               CAST(sum(local_tax_amt) AS DECIMAL(38,2)) AS local_tax FROM sales GROUP BY ALL)
+SELECT *, CASE WHEN local_amount <> 0 THEN CAST(local_tax AS DOUBLE) / CAST(local_amount AS DOUBLE) END AS tax_rate
+FROM m""")
+
+PROMO_DISCOUNT_DEPTH_SQL = with_curated_sales("""
+SELECT country, coalesce(promotion_code, 'NA') AS promo_code, count(*) AS rows_used,
+       avg(1 - CAST(local_total_order_amt AS DOUBLE) / CAST(order_quantity * local_unit_price AS DOUBLE)) AS avg_discount
+FROM sales
+WHERE order_quantity * local_unit_price > 0 AND local_total_order_amt IS NOT NULL
+GROUP BY ALL""")

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -175,11 +176,15 @@ class ParsedFeed:
     bad_files: DataFrame
     """One row per file holding a malformed record: file_name, bad_records, first_bad_row."""
 
+    _well_formed: DataFrame | None = None
+
     @property
     def well_formed(self) -> DataFrame:
         """Records of files without a malformed record."""
-        return self.records.join(checked_broadcast(self.bad_files.select("file_name")),
-                                 "file_name", "left_anti")
+        if self._well_formed is None:
+            self._well_formed = self.records.join(
+                checked_broadcast(self.bad_files.select("file_name")), "file_name", "left_anti")
+        return self._well_formed
 
 
 def _bad_files(records: DataFrame, extra_bad=None) -> DataFrame:
@@ -198,15 +203,21 @@ def landed_records(landed: DataFrame, copies: bool = True) -> DataFrame:
     return drop_copies(df) if copies else df
 
 
+def _keep(df: DataFrame) -> DataFrame:
+    # Parsed records feed several small aggregates and the main plan; keep
+    # them (spilling to disk as needed) instead of re-reading and re-shuffling.
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def parse_feed(landed: DataFrame, country: str, drop_copies_: bool = True, **options) -> ParsedFeed:
     """Parse one country's landed table."""
-    records = PARSERS[country](landed_records(landed, drop_copies_), **options)
+    records = _keep(PARSERS[country](landed_records(landed, drop_copies_), **options))
     return ParsedFeed(records, _bad_files(records))
 
 
 def parse_rates(landed: DataFrame, drop_copies_: bool = True) -> ParsedFeed:
     """Parse landed rate records; a date repeated within one file spoils the file."""
-    records = parse_fx(landed_records(landed, drop_copies_))
+    records = _keep(parse_fx(landed_records(landed, drop_copies_)))
     repeated = (records.filter(F.col("exchange_date").isNotNull())
                 .groupBy("file_name", "exchange_date")
                 .agg(F.count(F.lit(1)).alias("n"), F.min("file_row").alias("first_bad_row"))
