@@ -357,3 +357,17 @@ def incremental_star_refresh(spark, root):
     wh_root = new_run_dir(spark, "star")
     _build_star(spark, root, wh_root)
     return _build_star(spark, root, wh_root)
+
+
+# ------------------------------------------------------------------ estimates
+
+def approx_distinct_customers(spark, root):
+    return rep.approx_distinct_customers(_sales(spark, root))
+
+
+def approx_order_value_quantiles(spark, root):
+    return rep.approx_order_value_quantiles(_sales(spark, root))
+
+
+def approx_top_products(spark, root):
+    return rep.approx_top_products(_sales(spark, root))

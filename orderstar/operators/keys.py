@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderstar.operators.broadcast import checked_broadcast
-
 _ROW_BITS = 33
 
 
@@ -34,7 +32,8 @@ def assign_keys(df: DataFrame, key: str, start: int = 1) -> DataFrame:
 
     The rows are first checkpointed to the shared checkpoint folder, so
     partition contents are fixed; then each row gets its partition's offset
-    (from per-partition counts, one small row per partition) plus its
+    (from per-partition counts: one row per partition, so the offsets table
+    is bounded by the partition count and always broadcast) plus its
     position inside the partition.  No step gathers the rows in one task, and
     a retried task reproduces the same keys.
     """
@@ -46,7 +45,7 @@ def assign_keys(df: DataFrame, key: str, start: int = 1) -> DataFrame:
             Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     row_in_part = F.col("_mid") - F.shiftleft(F.col("_p"), _ROW_BITS)
     return (stable.withColumn("_p", part)
-            .join(checked_broadcast(offsets.select("_p", "_off")), "_p")
+            .join(F.broadcast(offsets.select("_p", "_off")), "_p")
             .withColumn(key, (F.lit(start) + F.col("_off") + row_in_part).cast("bigint"))
             .drop("_mid", "_p", "_off"))
 
@@ -55,5 +54,4 @@ def new_members(candidates: DataFrame, existing_hashes: DataFrame | None) -> Dat
     """Candidates whose ``hash_key`` the dimension does not hold yet."""
     if existing_hashes is None:
         return candidates
-    return candidates.join(checked_broadcast(existing_hashes.select("hash_key").distinct()),
-                           "hash_key", "left_anti")
+    return candidates.join(existing_hashes.select("hash_key"), "hash_key", "left_anti")

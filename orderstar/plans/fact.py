@@ -3,9 +3,10 @@
 The fact holds one row per dated curated row, with the surrogate key of the
 one matching member of each dimension.  Lookups compare every identifying
 attribute and treat NULL as equal to NULL, so no order is lost or
-multiplied.  Small dimensions are broadcast after a size check; a large one
+multiplied.  Dimensions are read back from their Parquet files, so the
+planner knows their real size: a small one is broadcast, a large one
 (customers grow with the feeds) joins by shuffle, where adaptive execution
-splits a skewed customer's partition.
+splits a skewed customer's partition.  Nothing forces a broadcast here.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.operators.broadcast import checked_broadcast
 from orderstar.plans.dimensions import DIMENSIONS, promo_code
 from orderstar.schemas import FACT_COLUMNS
 
@@ -58,7 +58,6 @@ def resolve_keys(rows: DataFrame, dims: dict[str, DataFrame], lookups: dict,
         spec = DIMENSIONS[dim_name]
         dim = dims[dim_name].select(
             F.col(spec.key).alias(fk), *[F.col(c).alias(f"_r_{c}") for c in right_cols])
-        dim = checked_broadcast(dim)
         conds = [(out[lc].eqNullSafe(dim[f"_r_{rc}"]) if null_safe else out[lc] == dim[f"_r_{rc}"])
                  for lc, rc in zip(left_cols, right_cols)]
         out = out.join(dim, reduce(lambda a, b: a & b, conds), "inner") \
@@ -119,7 +118,7 @@ def check_star_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         checks.append(bad.select(F.lit(f"pk_{name}").alias("check_name"), "bad_rows"))
     for fk, (dim_name, _, _) in LOOKUPS.items():
         key = DIMENSIONS[dim_name].key
-        keys = checked_broadcast(dims[dim_name].select(F.col(key).alias(fk)).distinct())
+        keys = dims[dim_name].select(F.col(key).alias(fk)).distinct()
         orphans = fact.select(fk).join(keys, fk, "left_anti")
         bad = orphans.agg(F.count(F.lit(1)).cast("bigint").alias("bad_rows"))
         checks.append(bad.select(F.lit(f"fk_{fk}").alias("check_name"), "bad_rows"))
@@ -135,7 +134,7 @@ def fact_curated_reconciliation(curated: DataFrame, fact: DataFrame,
         F.count(F.when(F.col("order_dt").isNull(), 1)).alias("null_date_rows"),
         F.sum(F.when(F.col("order_dt").isNotNull(), F.col("us_total_order_amt")))
          .cast("decimal(38,8)").alias("_dated_usd"))
-    regions = checked_broadcast(region_dim.select(F.col("region_id_pk").alias("region_id_fk"), "country"))
+    regions = region_dim.select(F.col("region_id_pk").alias("region_id_fk"), "country")
     fct = (fact.join(regions, "region_id_fk")
            .groupBy("country").agg(F.count(F.lit(1)).alias("fact_rows"),
                                    F.sum("us_total_order_amt").cast("decimal(38,8)").alias("fact_usd")))

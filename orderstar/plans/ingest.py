@@ -85,14 +85,16 @@ class LoadPlan:
             pending_names, "file_name", "left_semi")
 
 
-def plan_sales_load(landed: DataFrame, country: str, ledger: DataFrame | None,
+def plan_sales_load(landed: DataFrame | ParsedFeed, country: str, ledger: DataFrame | None,
                     key_base: int = 0) -> LoadPlan:
     spec = FEEDS[country]
-    return LoadPlan(spec.source_table, parse_feed(landed, country), ledger, key_base)
+    parsed = landed if isinstance(landed, ParsedFeed) else parse_feed(landed, country)
+    return LoadPlan(spec.source_table, parsed, ledger, key_base)
 
 
-def plan_rate_load(landed: DataFrame, ledger: DataFrame | None) -> LoadPlan:
-    return LoadPlan(RATE_TABLE, parse_rates(landed), ledger, rates=True)
+def plan_rate_load(landed: DataFrame | ParsedFeed, ledger: DataFrame | None) -> LoadPlan:
+    parsed = landed if isinstance(landed, ParsedFeed) else parse_rates(landed)
+    return LoadPlan(RATE_TABLE, parsed, ledger, rates=True)
 
 
 # ------------------------------------------------------------------ ledger
@@ -144,12 +146,12 @@ def run_load(wh: Warehouse, plan: LoadPlan, load_id: int, load_time: _dt.datetim
     written = wh.spark.read.parquet(target)
     entries = ledger_entries(written, plan.table_name, load_id,
                              max_key(wh.read("load_ledger"), "entry_id"), load_time)
-    wh.append(entries, "load_ledger", skip_empty=True)
+    wh.append(entries, "load_ledger")
     wh.append(plan.rejected.select(F.lit(plan.table_name).alias("table_name"), "file_name",
                                    "bad_records", "first_bad_row",
                                    F.lit(load_id).cast("bigint").alias("load_id")),
-              "rejected_files", skip_empty=True)
-    wh.append(quarantine_rows(plan.quarantine, plan.table_name), "quarantine", skip_empty=True)
+              "rejected_files")
+    wh.append(quarantine_rows(plan.quarantine, plan.table_name), "quarantine")
     return written
 
 
@@ -166,7 +168,7 @@ def seed_ledger(wh: Warehouse, ledger: DataFrame) -> None:
                   "load_ledger")
 
 
-def restore_earlier_loads(wh: Warehouse, landed: DataFrame, country: str) -> None:
+def restore_earlier_loads(wh: Warehouse, landed: DataFrame | ParsedFeed, country: str) -> None:
     """Rebuild the source rows of files the seeded ledger lists as loaded.
 
     Each file's rows go to the load folder of the ledger entry that loaded
@@ -176,7 +178,7 @@ def restore_earlier_loads(wh: Warehouse, landed: DataFrame, country: str) -> Non
     if wh.exists(spec.source_table):
         return
     ledger = wh.read("load_ledger")
-    parsed = parse_feed(landed, country)
+    parsed = landed if isinstance(landed, ParsedFeed) else parse_feed(landed, country)
     versions = file_versions(parsed.records)
     loaded = (ledger.filter((F.col("table_name") == spec.source_table) & (F.col("status") == LOADED))
               .join(versions, ["file_name", "file_modified"], "left_semi")

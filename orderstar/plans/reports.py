@@ -396,3 +396,38 @@ SELECT country, coalesce(promotion_code, 'NA') AS promo_code, count(*) AS rows_u
 FROM sales
 WHERE order_quantity * local_unit_price > 0 AND local_total_order_amt IS NOT NULL
 GROUP BY ALL""")
+
+
+# ---------------------------------------------------------------- estimates
+
+def approx_distinct_customers(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Distinct customers per country and month from a HyperLogLog++ sketch.
+
+    A customer is written as a JSON array of its three attributes, so NULL
+    positions are kept apart; ``rsd`` 0.01 keeps the estimate well inside 5%.
+    """
+    customer = F.to_json(F.array(*[F.col(c) for c in CUSTOMER]))
+    return (sales.groupBy("country", month_start(F.col("order_dt")).alias("order_month"))
+            .agg(F.approx_count_distinct(customer, rsd).cast("double").alias("customers_estimate")))
+
+
+def approx_order_value_quantiles(sales: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Median, 90th and 99th percentile order values per country (rank error 1/accuracy)."""
+    q = F.percentile_approx(F.col("us_total_order_amt").cast("double"), [0.5, 0.9, 0.99], accuracy)
+    return (sales.filter(F.col("us_total_order_amt").isNotNull())
+            .groupBy("country").agg(q.alias("q"))
+            .select("country", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
+                    F.col("q")[2].alias("p99")))
+
+
+def approx_top_products(sales: DataFrame, min_share: float = 0.05) -> DataFrame:
+    """Phone models holding at least ``min_share`` of a country's orders.
+
+    Shares come from a partial aggregation per (country, model), which is
+    exact and still combines map-side, so no sketch error is added.
+    """
+    per = sales.groupBy("country", "mobile_key").agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy("country"))
+    return (per.withColumn("share_estimate", F.col("n") / total)
+            .filter(F.col("mobile_key").isNotNull() & (F.col("share_estimate") >= min_share))
+            .select("country", "mobile_key", "share_estimate"))

@@ -22,7 +22,7 @@ from orderstar.plans.curate import curate, daily_rates, union_feeds
 from orderstar.plans.dimensions import DIMENSIONS, conform_existing, new_dimension_rows
 from orderstar.plans.fact import check_star_keys, sales_fact
 from orderstar.schemas import FEEDS, RATE_TABLE
-from orderstar.sources.feeds import read_table
+from orderstar.sources.feeds import parse_feed, parse_rates, read_table
 from orderstar.warehouse import Warehouse
 
 DIMENSION_ORDER = ["region_dim", "product_dim", "promo_code_dim", "customer_dim",
@@ -30,7 +30,14 @@ DIMENSION_ORDER = ["region_dim", "product_dim", "promo_code_dim", "customer_dim"
 SEEDED_DIMENSIONS = ("product_dim", "customer_dim")
 
 
-def bootstrap(wh: Warehouse, landed_root: str) -> None:
+def parse_landed(spark: SparkSession, landed_root: str) -> dict:
+    """Parsed records of the three feeds (by country) and of the rate files."""
+    parsed = {c: parse_feed(read_table(spark, landed_root, s.landed_table), c) for c, s in FEEDS.items()}
+    parsed[RATE_TABLE] = parse_rates(read_table(spark, landed_root, "fx_rates"))
+    return parsed
+
+
+def bootstrap(wh: Warehouse, landed_root: str, parsed: dict | None = None) -> None:
     """Seed a new warehouse from the earlier ledger, dimensions and loads.
 
     Only runs for tables the warehouse does not hold yet.
@@ -46,19 +53,18 @@ def bootstrap(wh: Warehouse, landed_root: str) -> None:
             wh.append(seed, name)
     if wh.exists("load_ledger"):
         for country, spec in FEEDS.items():
-            ingest.restore_earlier_loads(wh, read_table(spark, landed_root, spec.landed_table), country)
+            landed = parsed[country] if parsed else read_table(spark, landed_root, spec.landed_table)
+            ingest.restore_earlier_loads(wh, landed, country)
 
 
-def run_ingest(wh: Warehouse, landed_root: str, load_time: _dt.datetime) -> dict[str, DataFrame]:
+def run_ingest(wh: Warehouse, parsed: dict, load_time: _dt.datetime) -> dict[str, DataFrame]:
     """Load every pending file of the four landed tables; returns rows written per table."""
-    spark = wh.spark
     written = {}
     for country, spec in FEEDS.items():
         base = max_key(ingest.read_source(wh, spec.source_table), "sales_order_key")
-        plan = ingest.plan_sales_load(read_table(spark, landed_root, spec.landed_table), country,
-                                      wh.read("load_ledger"), base)
+        plan = ingest.plan_sales_load(parsed[country], country, wh.read("load_ledger"), base)
         written[spec.source_table] = ingest.run_load(wh, plan, ingest.next_load_id(wh), load_time)
-    plan = ingest.plan_rate_load(read_table(spark, landed_root, "fx_rates"), wh.read("load_ledger"))
+    plan = ingest.plan_rate_load(parsed[RATE_TABLE], wh.read("load_ledger"))
     written[RATE_TABLE] = ingest.run_load(wh, plan, ingest.next_load_id(wh), load_time)
     return written
 
@@ -82,7 +88,7 @@ def run_dimensions(wh: Warehouse, curated: DataFrame) -> dict[str, DataFrame]:
     for name in DIMENSION_ORDER:
         spec = DIMENSIONS[name]
         new_rows = new_dimension_rows(curated, spec, wh.read(name))
-        wh.append(new_rows, name, skip_empty=wh.exists(name))
+        wh.append(new_rows, name)
         dims[name] = wh.read(name)
     return dims
 
@@ -95,8 +101,9 @@ def build_star_schema(spark: SparkSession, landed_root: str, warehouse_root: str
     """
     load_time = load_time or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     wh = Warehouse(spark, warehouse_root)
-    bootstrap(wh, landed_root)
-    written = run_ingest(wh, landed_root, load_time)
+    parsed = parse_landed(spark, landed_root)
+    bootstrap(wh, landed_root, parsed)
+    written = run_ingest(wh, parsed, load_time)
     curated = run_curation(wh)
     union = union_feeds(*curated.values()).cache()
     dims = run_dimensions(wh, union)

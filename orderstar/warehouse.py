@@ -52,11 +52,6 @@ class Warehouse:
         df.write.mode("overwrite").parquet(self.path(table))
         return self.spark.read.parquet(self.path(table))
 
-    def append(self, df: DataFrame, table: str, skip_empty: bool = False) -> int:
-        """Append rows; return how many.  ``skip_empty`` writes nothing for no rows."""
-        cached = df.persist()
-        n = cached.count()
-        if n or not skip_empty:
-            cached.write.mode("append").parquet(self.path(table))
-        cached.unpersist()
-        return n
+    def append(self, df: DataFrame, table: str) -> None:
+        """Append rows in one write (an empty input adds no rows)."""
+        df.write.mode("append").parquet(self.path(table))
