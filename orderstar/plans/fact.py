@@ -107,7 +107,7 @@ def check_star_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     counts fact rows whose key is NULL or missing from its dimension.
     """
     checks = []
-    tables = {name: (df, DIMENSIONS[name].key) for name, df in dims.items()}
+    tables = {name: (df, DIMENSIONS[name].key) for name, df in dims.items() if name in DIMENSIONS}
     tables["sales_fact"] = (fact, "order_id_pk")
     for name in ["region_dim", "product_dim", "promo_code_dim", "customer_dim",
                  "payment_dim", "date_dim", "sales_fact"]:
