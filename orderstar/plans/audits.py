@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderstar.operators.broadcast import checked_broadcast
 from orderstar.operators.delivery import latest_delivery
-from orderstar.plans.curate import DELIVERED, PAID
+from orderstar.plans.curate import DELIVERED, PAID, with_curated_sales
 from orderstar.plans.ingest import file_versions, pending_files
 from orderstar.schemas import FEEDS, PAYMENT_STATUSES, RATE_TABLE, SHIPPING_STATUSES
 from orderstar.sources.feeds import ParsedFeed
@@ -198,3 +198,47 @@ def latest_delivery_per_order(records: DataFrame) -> DataFrame:
                        F.col("file_name").alias("stg_file_name"),
                        F.col("file_row").alias("stg_row_number"),
                        F.col("file_modified").alias("stg_last_modified"))
+
+
+# ---------------------------------------------------------------- DuckDB statements
+# Audits stated in DuckDB over the landed tables; ``well_formed`` is the parsed
+# records of files without a malformed record.
+
+ORDER_STATUS_FUNNEL_SQL = with_curated_sales("""
+SELECT country, payment_status, shipping_status, count(*) AS records, count(DISTINCT order_id) AS distinct_orders
+FROM well_formed GROUP BY ALL""")
+
+LATE_FILE_ARRIVALS_SQL = with_curated_sales("""
+, f AS (SELECT file_name, country, max(order_dt) AS last_order_dt, max(file_modified) AS file_modified
+        FROM well_formed WHERE order_dt IS NOT NULL GROUP BY ALL)
+SELECT file_name, country, last_order_dt, file_modified,
+       CAST(date_diff('day', last_order_dt, CAST(file_modified AS DATE)) AS INTEGER) AS lag_days
+FROM f WHERE date_diff('day', last_order_dt, CAST(file_modified AS DATE)) > 2""")
+
+PRODUCT_KEY_ANOMALIES_SQL = with_curated_sales("""
+, k AS (SELECT mobile_key, count(*) AS records FROM well_formed WHERE mobile_key IS NOT NULL GROUP BY ALL)
+, p AS (SELECT *, CAST(len(string_split(mobile_key, '/')) AS INTEGER) AS parts,
+               list_bool_or(list_transform(string_split(mobile_key, '/'),
+                            lambda x: regexp_matches(x, '^\\s|\\s$'))) AS spaced FROM k)
+SELECT mobile_key, parts,
+       CASE WHEN parts < 5 THEN 'short' WHEN parts > 5 THEN 'long' WHEN spaced THEN 'spaces' END AS issue, records
+FROM p WHERE parts <> 5 OR spaced""")
+
+REDELIVERY_CHANGES_SQL = with_curated_sales("""
+, d AS (SELECT country, order_dt, count(DISTINCT file_name) AS files, max(file_modified) AS latest_modified
+        FROM well_formed GROUP BY ALL HAVING count(DISTINCT file_modified) > 1)
+, o AS (SELECT w.country, w.order_dt, w.order_id, max(CAST(w.file_modified = d.latest_modified AS INTEGER)) AS kept
+        FROM well_formed w JOIN d ON w.country = d.country AND w.order_dt IS NOT DISTINCT FROM d.order_dt
+        WHERE w.order_id IS NOT NULL GROUP BY ALL)
+SELECT d.country, d.order_dt, d.files, d.latest_modified,
+       CAST(coalesce(sum(o.kept), 0) AS BIGINT) AS orders_latest,
+       CAST(coalesce(sum(1 - o.kept), 0) AS BIGINT) AS orders_dropped
+FROM d LEFT JOIN o ON o.country = d.country AND o.order_dt IS NOT DISTINCT FROM d.order_dt
+GROUP BY d.country, d.order_dt, d.files, d.latest_modified""")
+
+RECENT_LOADS_SQL = """
+SELECT table_name, CAST(recent_rank AS INTEGER) AS recent_rank, entry_id, file_name, file_modified, row_count,
+       status, load_time
+FROM (SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY load_time DESC, file_name, entry_id)
+             AS recent_rank FROM load_ledger)
+WHERE recent_rank <= 10"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstar.operators.broadcast import checked_broadcast
+from orderstar.plans.curate import with_curated_sales
 from orderstar.schemas import FEEDS
 
 MOVING_CURRENCIES = ["usd2eu", "usd2can", "usd2uk", "usd2inr", "usd2jp"]
@@ -48,3 +49,37 @@ def orders_without_rate(curated: DataFrame, rates: DataFrame) -> DataFrame:
     return (missing.groupBy("country", "order_dt")
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.sum("local_total_order_amt").cast("decimal(20,2)").alias("local_total")))
+
+
+# ---------------------------------------------------------------- DuckDB statements
+
+FX_RATE_GAPS_SQL = with_curated_sales("""
+, o AS (SELECT order_dt AS gap_date, count(*) AS order_count FROM curated_sales
+        WHERE order_dt IS NOT NULL GROUP BY ALL)
+SELECT coalesce(o.gap_date, r.exchange_date) AS gap_date,
+       CASE WHEN r.exchange_date IS NULL THEN 'no_rate' ELSE 'no_orders' END AS side,
+       CAST(coalesce(o.order_count, 0) AS BIGINT) AS order_count
+FROM o FULL JOIN daily_fx_rates r ON r.exchange_date = o.gap_date
+WHERE o.gap_date IS NULL OR r.exchange_date IS NULL""")
+
+ORDERS_WITHOUT_RATE_SQL = with_curated_sales("""
+SELECT c.country, c.order_dt, count(*) AS orders, CAST(sum(c.local_total_order_amt) AS DECIMAL(20,2)) AS local_total
+FROM curated_sales c LEFT JOIN daily_fx_rates r ON r.exchange_date = c.order_dt
+WHERE (CASE c.country WHEN 'IN' THEN r.usd2inr WHEN 'US' THEN r.usd2usd ELSE r.usd2eu END) IS NULL
+GROUP BY ALL""")
+
+DAILY_FX_RATES_SQL = with_curated_sales("SELECT * FROM daily_fx_rates")
+
+FX_RATE_MOVES_SQL = with_curated_sales("""
+, l AS (SELECT exchange_date, usd2eu, usd2can, usd2uk, usd2inr, usd2jp,
+               lag(usd2eu) OVER w AS p_eu, lag(usd2can) OVER w AS p_can, lag(usd2uk) OVER w AS p_uk,
+               lag(usd2inr) OVER w AS p_inr, lag(usd2jp) OVER w AS p_jp
+        FROM daily_fx_rates WINDOW w AS (ORDER BY exchange_date))
+, u AS (
+  SELECT 'usd2eu' AS currency, exchange_date, usd2eu AS rate, p_eu AS prev_rate FROM l UNION ALL
+  SELECT 'usd2can', exchange_date, usd2can, p_can FROM l UNION ALL
+  SELECT 'usd2uk', exchange_date, usd2uk, p_uk FROM l UNION ALL
+  SELECT 'usd2inr', exchange_date, usd2inr, p_inr FROM l UNION ALL
+  SELECT 'usd2jp', exchange_date, usd2jp, p_jp FROM l)
+SELECT *, CAST(rate AS DOUBLE) / CAST(prev_rate AS DOUBLE) - 1 AS pct_change
+FROM u WHERE rate IS NOT NULL AND prev_rate IS NOT NULL""")

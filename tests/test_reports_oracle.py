@@ -33,8 +33,17 @@ CASES = {
     "tax_rate_by_country_month": reports.TAX_RATE_BY_COUNTRY_MONTH_SQL,
     "promo_discount_depth": reports.PROMO_DISCOUNT_DEPTH_SQL,
 }
-CASES.update(getattr(audits, "REFERENCE_SQL", {}))
-CASES.update(getattr(rates, "REFERENCE_SQL", {}))
+CASES.update({
+    "order_status_funnel": audits.ORDER_STATUS_FUNNEL_SQL,
+    "late_file_arrivals": audits.LATE_FILE_ARRIVALS_SQL,
+    "product_key_anomalies": audits.PRODUCT_KEY_ANOMALIES_SQL,
+    "redelivery_changes": audits.REDELIVERY_CHANGES_SQL,
+    "recent_loads": audits.RECENT_LOADS_SQL,
+    "fx_rate_gaps": rates.FX_RATE_GAPS_SQL,
+    "orders_without_rate": rates.ORDERS_WITHOUT_RATE_SQL,
+    "daily_fx_rates": rates.DAILY_FX_RATES_SQL,
+    "fx_rate_moves": rates.FX_RATE_MOVES_SQL,
+})
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
