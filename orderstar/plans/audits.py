@@ -185,9 +185,17 @@ def recent_loads(ledger: DataFrame, k: int = 10) -> DataFrame:
 
 
 def preview_feed_rows(landed: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` landed records in delivery order, unchanged."""
-    return (landed.dropDuplicates(["file_name", "file_row"])
-            .orderBy("file_modified", "file_name", "file_row").limit(n))
+    """The first ``n`` landed records in delivery order, unchanged.
+
+    The first ``n`` distinct positions are found from the three ordering
+    columns alone (a top-k, no full sort), and only their rows are read
+    back, so repeated copies of a landed row appear once.
+    """
+    order = ["file_modified", "file_name", "file_row"]
+    first = landed.select(*order).distinct().orderBy(*order).limit(n)
+    return (landed.join(F.broadcast(first), order, "left_semi")
+            .dropDuplicates(["file_name", "file_row"])
+            .orderBy(*order).select(*landed.columns))
 
 
 def latest_delivery_per_order(records: DataFrame) -> DataFrame:

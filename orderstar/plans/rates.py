@@ -17,6 +17,8 @@ MOVING_CURRENCIES = ["usd2eu", "usd2can", "usd2uk", "usd2inr", "usd2jp"]
 def fx_rate_moves(rates: DataFrame) -> DataFrame:
     """Day-over-day change of each currency against the previous rate row."""
     frames = []
+    # One row per rate date: the rate table does not grow with the order
+    # volume, so a single ordered window over it is small.
     w = Window.orderBy("exchange_date")
     for cur in MOVING_CURRENCIES:
         frames.append(rates.select(F.lit(cur).alias("currency"), "exchange_date",
