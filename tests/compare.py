@@ -1,4 +1,4 @@
-"""Order-free comparison of query results with reference rows."""
+"""Order-free comparison of query results with expected rows."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ def normalize(rows, columns, places: int = 6) -> Counter:
 
 
 def diff(spark_rows, ref_rows, columns, places: int = 6):
-    """Rows only in the query result and rows only in the reference."""
+    """Rows only in the query result and rows only in the expected rows."""
     a = normalize(spark_rows, columns, places)
     b = normalize(ref_rows, columns, places)
     return list((a - b).elements()), list((b - a).elements())

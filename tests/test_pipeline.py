@@ -19,7 +19,7 @@ from orderstar.warehouse import Warehouse
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_curated_union_matches_reference(spark, folder):
+def test_curated_union_matches_duckdb_statement(spark, folder):
     from conftest import data_dir
     root = data_dir(folder)
     got = [r.asDict() for r in curate.curated_sales(spark, root).collect()]

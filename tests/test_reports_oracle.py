@@ -47,7 +47,7 @@ CASES.update({
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference(spark, sf001, name):
+def test_matches_duckdb_statement(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
     got = [r.asDict() for r in df.collect()]
     ref = duck_rows(duck(sf001), CASES[name])
