@@ -49,7 +49,9 @@ def redelivery_changes(records: DataFrame) -> DataFrame:
     counts = per_order.groupBy("_c", "_d").agg(
         F.sum("kept").cast("bigint").alias("orders_latest"),
         F.sum(1 - F.col("kept")).cast("bigint").alias("orders_dropped"))
-    out = per_date.join(counts, ["_c", "_d"], "left")
+    counts = counts.withColumnsRenamed({"_c": "_c2", "_d": "_d2"})
+    match = (per_date["_c"] == counts["_c2"]) & per_date["_d"].eqNullSafe(counts["_d2"])
+    out = per_date.join(counts, match, "left")
     return out.select(F.col("_c").alias("country"), F.col("_d").alias("order_dt"), "files",
                       "latest_modified", F.coalesce("orders_latest", F.lit(0)).alias("orders_latest"),
                       F.coalesce("orders_dropped", F.lit(0)).alias("orders_dropped"))
