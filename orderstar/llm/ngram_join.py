@@ -10,9 +10,10 @@ Two documents link when the Jaccard similarity of their sets of word n-grams
    is a key by itself.  Frequent tokens fall into classes, and pairs of one class
    are keys; the prefix is longer by the tokens this costs, so that any two
    similar sets still share a key.
-4. Under each key, one leader at a time is compared with the sets that are not
-   yet known to be in its component, which spares all pairs within a large group.
-   What a few such passes leave is compared pair by pair.
+4. Under a few keys per set, all sets are compared with one central set, which
+   joins most of each group with one comparison a set.  Only sets that are not yet
+   known to be in one component are paired then, and only if their sizes and
+   parity sketches leave room for the threshold.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ from orderstar.session import new_run_dir
 TOKEN_BYTES = 6
 CHUNK_TOKENS = 1_000_000
 MOST_FREQUENT_TOKENS = 1 << 20
-LEADER_PASSES = 3
+STAR_PASSES = 5
+SKETCH_LONGS = 8
 SEVERAL_SETS = 0
 
 UNSETTLED, SHARED, SIZES = 0, 1, 2
@@ -204,16 +206,32 @@ def prefix_keys(size: int, tokens: np.ndarray, frequent: np.ndarray, percent: in
 def _key_rows(frequent, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = np.array(batch.column("set_id"))
+            ids, sizes = np.array(batch.column("set_id")), np.array(batch.column("size"))
+            own = sizes - np.array([len(t) // TOKEN_BYTES for t in batch.column("tokens").to_pylist()], np.int64)
             keys = [prefix_keys(size, texts.from_bytes(data, TOKEN_BYTES), frequent.value, percent)
-                    for size, data in zip(batch.column("size").to_pylist(), batch.column("tokens").to_pylist(), strict=True)]
+                    for size, data in zip(sizes.tolist(), batch.column("tokens").to_pylist(), strict=True)]
             if keys:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(ids, [len(k) for k in keys]))],
-                    ["key", "set_id"])
+                    [pa.array(np.concatenate(keys).view(np.int64)), *(pa.array(np.repeat(x, [len(k) for k in keys])) for x in (ids, own))],
+                    ["key", "set_id", "own"])
     return run
 
 
+def parity_sketch(tokens: np.ndarray) -> np.ndarray:
+    """Bit k tells whether an odd number of tokens fall on k: two sketches differ in no more bits than the sets in tokens."""
+    places = (texts.mix(tokens) % np.uint64(64 * SKETCH_LONGS)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=64 * SKETCH_LONGS).astype(np.uint8) & 1).view(np.int64)
+
+
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        tokens = [texts.from_bytes(t, TOKEN_BYTES) for t in batch.column("tokens").to_pylist()]
+        bits = np.array([parity_sketch(t) for t in tokens], np.int64).reshape(-1, SKETCH_LONGS)
+        own = np.array(batch.column("size")) - np.array([len(t) for t in tokens], np.int64)
+        yield pa.RecordBatch.from_arrays([batch.column("set_id"), batch.column("size"), pa.array(own), *(pa.array(b) for b in bits.T)],
+                                         ["set_id", "size", "own", *(f"bits_{k}" for k in range(SKETCH_LONGS))])
+
+
 def _compare(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -242,35 +260,26 @@ def similar_sets(sets: DataFrame, folder: str, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that connect every two similar sets, directly or through others."""
     spark = sets.sparkSession
     frequent = spark.sparkContext.broadcast(frequent_tokens(sets))
-    posts = sets.mapInArrow(_key_rows(frequent, percent), "key long, set_id long").distinct()
-    posts = written(posts.withColumn("label", F.col("set_id")), folder, "keys")
-    links = []
-    for step in range(LEADER_PASSES):
-        # Set ids are hashes, so the smallest is a random pick that all keys of a group agree on.
-        rank = F.col("set_id") if not step else F.xxhash64("set_id", F.lit(step))
-        heads = (posts.groupBy("key").agg(F.min_by(F.struct("set_id", "label"), rank).alias("head"),
-                                          F.min("label").alias("low"), F.max("label").alias("high"))
-                 .where("low != high").select("key", "head"))
-        met = posts.join(heads, "key")
-        pairs = (met.where("label != head.label")
-                 .select(F.col("head.set_id").alias("a"), F.col("set_id").alias("b")).distinct())
-        found = written(_linked(pairs, sets, percent), folder, f"found-{step}")
-        links.append(found)
-        labels = posts.select("set_id", "label").distinct()
-        ends = found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        better = (ends.join(labels.withColumnRenamed("set_id", "b"), "b")
-                  .groupBy(F.col("a").alias("set_id")).agg(F.min("label").alias("better")))
-        # A head has met every set under its key, so it leaves.
-        posts = written(met.where("set_id != head.set_id").select("key", "set_id", "label").join(better, "set_id", "left")
-                        .select("key", "set_id", F.least("label", "better").alias("label")), folder, f"keys-{step}")
-    other = posts.select("key", F.col("set_id").alias("b"), F.col("label").alias("other"))
-    rest = (posts.join(other, "key").where("set_id < b and label != other")
-            .select(F.col("set_id").alias("a"), "b").distinct())
-    links.append(_linked(rest, sets, percent))
-    out = links[0]
-    for more in links[1:]:
-        out = out.unionByName(more)
-    return out
+    posts = written(sets.mapInArrow(_key_rows(frequent, percent), "key long, set_id long, own long").distinct(), folder, "keys")
+    # Similar sets are likely to agree on their smallest key, so stars under one key each join most of a group.
+    picks = posts.groupBy("set_id", "own").agg(*[F.min_by("key", F.xxhash64("key", F.lit(step))).alias(f"key_{step}") for step in range(STAR_PASSES)])
+    picks = picks.select("set_id", "own", F.explode(F.array_distinct(F.array(*[f"key_{step}" for step in range(STAR_PASSES)]))).alias("key"))
+    heads = picks.groupBy("key").agg(F.min_by("set_id", F.struct("own", "set_id")).alias("a"))
+    stars = picks.join(heads, "key").where("a != set_id").select("a", F.col("set_id").alias("b")).distinct()
+    links = written(_linked(stars, sets, percent), folder, "stars")
+    labels = connected_components(links, f"{folder}/stars-joined")
+    posts = (posts.select("key", "set_id").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
+             .select("key", "set_id", F.coalesce("component", "set_id").alias("label")))
+    # Sets that are known to be in one component need no comparison.
+    open_keys = posts.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("key")
+    sketches = sets.mapInArrow(_sketches, "set_id long, size long, own long, " + ", ".join(f"bits_{k} long" for k in range(SKETCH_LONGS)))
+    posts = written(posts.join(open_keys, "key").join(sketches, "set_id"), folder, "open-keys")
+    other = posts.select("key", *[F.col(c).alias(f"other_{c}") for c in posts.columns if c != "key"])
+    apart = sum((F.bit_count(F.col(f"bits_{k}").bitwiseXOR(F.col(f"other_bits_{k}"))) for k in range(SKETCH_LONGS)), F.col("own") + F.col("other_own"))
+    rest = (posts.join(other, "key").where((F.col("set_id") < F.col("other_set_id")) & (F.col("label") != F.col("other_label"))
+                                           & (apart * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)))
+            .select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b")).distinct())
+    return links.unionByName(_linked(rest, sets, percent))
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
