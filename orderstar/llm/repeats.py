@@ -31,12 +31,13 @@ PROBE_BYTES, PLACE_BYTES = 6, 2
 PROBE, HIT = 0, 1
 SEVERAL_ROWS = 0
 PROBES = f"{texts.PACKED}, kind int"
+KEY_BYTES = 7
 CONTEST = "part int, ids binary, owners binary, counts binary, keys binary, starts binary"
 
 
 def _place_shift(n_words: int) -> int:
-    """Places are kept to 15 bits: in steps of 16 words, or more in texts of over half a million."""
-    return max(4, n_words.bit_length() - 15)
+    """Places are kept to 15 bits: in steps of 8 words, or more in texts of over a quarter of a million."""
+    return max(3, n_words.bit_length() - 15)
 
 
 def _distinct(owner: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,6 +129,7 @@ def _pack_windows(window: int, parts: int):
         sizes = [len(k) for *_, k in held]
         row, ids = (np.repeat(np.array([h[k] for h in held], np.int64), sizes) for k in (0, 1))
         starts, keys = np.concatenate([h[2] for h in held]), np.concatenate([h[3] for h in held])
+        width = (int(starts.max()).bit_length() + 7) // 8 or 1
         order = np.lexsort((starts, ids, keys))
         row, ids, starts, keys = row[order], ids[order], starts[order], keys[order]
         part = (keys % np.uint64(parts)).astype(np.int64)
@@ -144,7 +146,8 @@ def _pack_windows(window: int, parts: int):
                     "part": pa.array([int(part[own[0]])], pa.int32()), "ids": [ids[own][first].tobytes()],
                     "owners": [row[own][first].tobytes()],
                     "counts": [np.diff(np.r_[first, len(own)]).astype("<u4").tobytes()],
-                    "keys": [b"" if lost else keys[own].tobytes()], "starts": [texts.to_bytes(starts[own].astype(np.uint64), 4)]})
+                    "keys": [b"" if lost else texts.to_bytes(keys[own] >> np.uint64(64 - 8 * KEY_BYTES), KEY_BYTES)],
+                    "starts": [texts.to_bytes(starts[own].astype(np.uint64), width)]})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, words = [], 0
@@ -175,18 +178,26 @@ def _later(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return (ids != ids[best]) | (starts != starts[best])
 
 
+def _starts(table: pa.Table) -> list[np.ndarray]:
+    """Starts of each row; they are as wide as the chunk they come from needed."""
+    sizes = [int(np.frombuffer(c.as_py(), "<u4").sum()) for c in table["counts"]]
+    return [texts.from_bytes(s.as_py(), len(s.as_py()) // n) for s, n in zip(table["starts"], sizes, strict=True)]
+
+
 def _lose(parts: int):
     """Windows of one part of the content that start earlier elsewhere, by row."""
     def run(table: pa.Table) -> pa.Table:
         lost = [len(k.as_py()) == 0 for k in table["keys"]]
         done = table.filter(pa.array(lost, pa.bool_()))
-        rows = [pa.table({"part": done["part"], "owners": done["owners"], "counts": done["counts"], "items": done["starts"]})]
+        rows = [pa.table({"part": done["part"], "owners": done["owners"], "counts": done["counts"],
+                          "items": pa.array([texts.to_bytes(s, 4) for s in _starts(done)], pa.binary())})]
         open_ = table.filter(pa.array([not x for x in lost], pa.bool_()))
         if len(open_):
-            join = lambda name, kind: np.concatenate([np.frombuffer(x.as_py(), kind) for x in open_[name]])
-            counts = join("counts", "<u4")
-            row, ids = np.repeat(join("owners", "<i8"), counts), np.repeat(join("ids", "<i8"), counts)
-            keys, starts = join("keys", "<u8"), join("starts", "<u4")
+            counts, row, ids = (np.concatenate([np.frombuffer(x.as_py(), kind) for x in open_[name]])
+                                for name, kind in (("counts", "<u4"), ("owners", "<i8"), ("ids", "<i8")))
+            row, ids = np.repeat(row, counts), np.repeat(ids, counts)
+            keys = np.concatenate([texts.from_bytes(x.as_py(), KEY_BYTES) for x in open_["keys"]])
+            starts = np.concatenate(_starts(open_))
             order = np.lexsort((starts, ids, keys))
             later = order[_later(keys[order], ids[order], starts[order])]
             later = later[np.argsort(row[later], kind="stable")]
@@ -228,7 +239,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     if window < 2 or window % 2:
         raise ValueError("window must be an even number of words")
-    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col(id_col).alias("doc"), F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("id"),
                        F.col(text_col).alias("text")).withColumn("row", F.xxhash64("id", "text"))
     probes = docs.select("row", "text").mapInArrow(_pack_probes(window, parts), PROBES)
