@@ -223,7 +223,7 @@ def late_file_arrivals(spark, root):
 
 
 def duplicate_records_in_files(spark, root):
-    landed = {c: read_table(spark, root, s.landed_table).dropDuplicates(["file_name", "file_row"])
+    landed = {c: read_table(spark, root, s.landed_table)
               for c, s in FEEDS.items()}
     return audits.duplicate_records_in_files(landed)
 
@@ -266,7 +266,6 @@ def preview_feed_rows(spark, root):
 
 def _ingest_one(spark, root, table_name):
     """Run one table's ingest in a fresh warehouse seeded with the earlier ledger."""
-    from orderstar.plans.star import bootstrap
     import datetime as _dt
     wh = Warehouse(spark, new_run_dir(spark, "ingest"))
     ingest.seed_ledger(wh, _ledger(spark, root))

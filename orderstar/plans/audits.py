@@ -61,9 +61,11 @@ def order_amount_checks(records: DataFrame) -> DataFrame:
     """Records failing an arithmetic check, with the first check that fails."""
     q, p, v = F.col("order_quantity"), F.col("unit_price"), F.col("order_value")
     a, t = F.col("final_order_amount"), F.col("tax_amount")
-    value_bad = F.coalesce(v != q * p, F.lit(False))
-    amount_bad = F.coalesce(a < 0, F.lit(False)) | F.coalesce(a > v, F.lit(False))
-    tax_bad = F.coalesce(t < 0, F.lit(False)) | F.coalesce(t > a, F.lit(False))
+    # The product of two whole numbers can pass 64 bits.
+    value_bad = v != q.cast("decimal(19,0)") * p.cast("decimal(19,0)")
+    # A check with a missing operand is skipped.
+    amount_bad = a.isNotNull() & v.isNotNull() & ((a < 0) | (a > v))
+    tax_bad = t.isNotNull() & a.isNotNull() & ((t < 0) | (t > a))
     failed = F.when(value_bad, "value").when(amount_bad, "amount").when(tax_bad, "tax")
     return (records.withColumn("failed_check", failed).filter(F.col("failed_check").isNotNull())
             .select("country", "file_name", "file_row", "order_id", "failed_check"))
@@ -88,7 +90,7 @@ def duplicate_records_in_files(landed: dict[str, DataFrame]) -> DataFrame:
                                        F.count(F.lit(1)).alias("copies"))
         groups = groups.filter(F.col("copies") >= 2)
         if country == "FR":
-            order_id = F.get_json_object("record", '$["Order ID"]')
+            order_id = F.get_json_object("record", "$['Order ID']")
         else:
             order_id = F.col("order_id")
         frames.append(groups.select("file_name", "first_row", "copies", order_id.alias("order_id")))

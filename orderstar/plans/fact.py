@@ -52,12 +52,18 @@ LEGACY_LOOKUPS = {
 
 def resolve_keys(rows: DataFrame, dims: dict[str, DataFrame], lookups: dict,
                  null_safe: bool = True) -> DataFrame:
-    """Chain of inner joins that fetches one surrogate key per lookup."""
+    """Chain of inner joins that fetches one surrogate key per lookup.
+
+    Null-safe lookups give each row one key, the smallest of equal members, so a
+    member stored twice does not repeat orders.  The others keep every match.
+    """
     out = rows
     for fk, (dim_name, left_cols, right_cols) in lookups.items():
         spec = DIMENSIONS[dim_name]
         dim = dims[dim_name].select(
             F.col(spec.key).alias(fk), *[F.col(c).alias(f"_r_{c}") for c in right_cols])
+        if null_safe:
+            dim = dim.groupBy(*[f"_r_{c}" for c in right_cols]).agg(F.min(fk).alias(fk))
         conds = [(out[lc].eqNullSafe(dim[f"_r_{rc}"]) if null_safe else out[lc] == dim[f"_r_{rc}"])
                  for lc, rc in zip(left_cols, right_cols)]
         out = out.join(dim, reduce(lambda a, b: a & b, conds), "inner") \

@@ -62,8 +62,9 @@ def source_rows(well_formed: DataFrame, key_base: int, extra: tuple = ()) -> Dat
                       "stg_last_modified", *extra]])
 
 
-def rate_rows(well_formed: DataFrame) -> DataFrame:
+def rate_rows(well_formed: DataFrame, extra: tuple = ()) -> DataFrame:
     return well_formed.select(
+        *extra,
         "exchange_date", *RATE_COLUMNS,
         F.col("file_name").alias("stg_file_name"), F.col("file_row").alias("stg_row_number"),
         F.col("file_modified").alias("stg_last_modified"))
@@ -163,26 +164,21 @@ def quarantine_rows(bad_records: DataFrame, table_name: str) -> DataFrame:
 
 def seed_ledger(wh: Warehouse, ledger: DataFrame) -> None:
     """Start the warehouse ledger from an earlier ledger's entries."""
-    if not wh.exists("load_ledger"):
-        wh.append(ledger.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields]),
-                  "load_ledger")
+    wh.write_snapshot(ledger.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields]),
+                      "load_ledger")
 
 
-def restore_earlier_loads(wh: Warehouse, landed: DataFrame | ParsedFeed, country: str) -> None:
-    """Rebuild the source rows of files the seeded ledger lists as loaded.
+def restore_earlier_loads(wh: Warehouse, parsed: ParsedFeed, table_name: str) -> None:
+    """Rebuild the source rows (orders or rates) of files the seeded ledger lists as loaded.
 
     Each file's rows go to the load folder of the ledger entry that loaded
     it, so the restored table is exactly what those loads appended.
     """
-    spec = FEEDS[country]
-    if wh.exists(spec.source_table):
-        return
     ledger = wh.read("load_ledger")
-    parsed = landed if isinstance(landed, ParsedFeed) else parse_feed(landed, country)
     versions = file_versions(parsed.records)
-    loaded = (ledger.filter((F.col("table_name") == spec.source_table) & (F.col("status") == LOADED))
+    loaded = (ledger.filter((F.col("table_name") == table_name) & (F.col("status") == LOADED))
               .join(versions, ["file_name", "file_modified"], "left_semi")
               .groupBy("file_name").agg(F.max("load_id").alias("load_id")))
     joined = parsed.well_formed.join(checked_broadcast(loaded), "file_name")
-    rows = source_rows(joined, 0, ("load_id",))
-    rows.write.mode("append").partitionBy("load_id").parquet(wh.path(spec.source_table))
+    rows = rate_rows(joined, ("load_id",)) if table_name == RATE_TABLE else source_rows(joined, 0, ("load_id",))
+    rows.write.mode("overwrite").partitionBy("load_id").parquet(wh.path(table_name))

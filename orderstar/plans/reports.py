@@ -61,10 +61,16 @@ def memory_tier_sales(sales: DataFrame) -> DataFrame:
             .agg(_units(), usd_revenue().alias("usd_revenue")))
 
 
+def _mean_amount():
+    # Orders without an amount do not count; a group of such orders has no mean.
+    priced = F.count("us_total_order_amt")
+    return F.when(priced > 0, F.sum("us_total_order_amt").cast("double") / priced)
+
+
 def average_order_value_by_country_month(sales: DataFrame) -> DataFrame:
     return (sales.groupBy("country", month_start(F.col("order_dt")).alias("order_month"))
             .agg(_orders(),
-                 (F.sum("us_total_order_amt").cast("double") / F.count(F.lit(1))).alias("avg_order_usd"),
+                 _mean_amount().alias("avg_order_usd"),
                  F.max("us_total_order_amt").alias("max_order_usd")))
 
 
@@ -320,7 +326,7 @@ FROM sales GROUP BY ROLLUP (country, year(order_dt), split_part(mobile_key, '/',
 
 AVERAGE_ORDER_VALUE_BY_COUNTRY_MONTH_SQL = with_curated_sales("""
 SELECT country, CAST(date_trunc('month', order_dt) AS DATE) AS order_month, count(*) AS orders,
-       CAST(sum(us_total_order_amt) AS DOUBLE) / count(*) AS avg_order_usd,
+       CAST(sum(us_total_order_amt) AS DOUBLE) / nullif(count(us_total_order_amt), 0) AS avg_order_usd,
        max(us_total_order_amt) AS max_order_usd
 FROM sales GROUP BY ALL""")
 
@@ -342,7 +348,7 @@ WHERE customer_rank <= 10""")
 PROMO_CODE_PERFORMANCE_SQL = with_curated_sales(f"""
 SELECT country, coalesce(promotion_code, 'NA') AS promo_code, count(*) AS orders,
        CAST(coalesce(sum(order_quantity), 0) AS BIGINT) AS units, {_REV} AS usd_revenue,
-       CAST(sum(us_total_order_amt) AS DOUBLE) / count(*) AS avg_order_usd
+       CAST(sum(us_total_order_amt) AS DOUBLE) / nullif(count(us_total_order_amt), 0) AS avg_order_usd
 FROM sales GROUP BY ALL""")
 
 PAYMENT_MIX_BY_COUNTRY_SQL = with_curated_sales(f"""

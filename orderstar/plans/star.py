@@ -34,27 +34,36 @@ def parse_landed(spark: SparkSession, landed_root: str) -> dict:
     """Parsed records of the three feeds (by country) and of the rate files."""
     parsed = {c: parse_feed(read_table(spark, landed_root, s.landed_table), c) for c, s in FEEDS.items()}
     parsed[RATE_TABLE] = parse_rates(read_table(spark, landed_root, "fx_rates"))
+    # One build reads the parsed records many times.
+    for feed in parsed.values():
+        feed.records.persist()
     return parsed
 
 
 def bootstrap(wh: Warehouse, landed_root: str, parsed: dict | None = None) -> None:
     """Seed a new warehouse from the earlier ledger, dimensions and loads.
 
-    Only runs for tables the warehouse does not hold yet.
+    A marker is written when everything is in place.  Without it, a stopped
+    earlier attempt is replaced from the start.
     """
     spark = wh.spark
+    marker = wh.path("seeded")
+    if wh._fs_exists(f"{marker}/_SUCCESS"):
+        return
+    parsed = parsed or parse_landed(spark, landed_root)
     ledger_path = f"{landed_root.rstrip('/')}/load_ledger.parquet"
     if wh._fs_exists(ledger_path):
         ingest.seed_ledger(wh, spark.read.parquet(ledger_path))
     for name in SEEDED_DIMENSIONS:
         path = f"{landed_root.rstrip('/')}/{name}.parquet"
-        if not wh.exists(name) and wh._fs_exists(path):
+        if wh._fs_exists(path):
             seed = conform_existing(spark.read.parquet(path), DIMENSIONS[name])
-            wh.append(seed, name)
-    if wh.exists("load_ledger"):
+            wh.write_snapshot(seed, name)
+    if wh._fs_exists(ledger_path):
         for country, spec in FEEDS.items():
-            landed = parsed[country] if parsed else read_table(spark, landed_root, spec.landed_table)
-            ingest.restore_earlier_loads(wh, landed, country)
+            ingest.restore_earlier_loads(wh, parsed[country], spec.source_table)
+        ingest.restore_earlier_loads(wh, parsed[RATE_TABLE], RATE_TABLE)
+    spark.range(1).write.mode("overwrite").parquet(marker)
 
 
 def run_ingest(wh: Warehouse, parsed: dict, load_time: _dt.datetime) -> dict[str, DataFrame]:

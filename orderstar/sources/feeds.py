@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -197,27 +196,25 @@ def _bad_files(records: DataFrame, extra_bad=None) -> DataFrame:
     return files
 
 
-def landed_records(landed: DataFrame, copies: bool = True) -> DataFrame:
-    """Landed rows with a stable record id; copies of one record collapsed."""
+def landed_records(landed: DataFrame, copies: bool = False) -> DataFrame:
+    """Landed rows with a stable record id.
+
+    A file name and row number identify a landed row, so nothing is shuffled by
+    default; ``copies`` collapses rows that a faulty landing repeated.
+    """
     df = _with_record_id(landed)
     return drop_copies(df) if copies else df
 
 
-def _keep(df: DataFrame) -> DataFrame:
-    # Parsed records feed several small aggregates and the main plan; keep
-    # them (spilling to disk as needed) instead of re-reading and re-shuffling.
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def parse_feed(landed: DataFrame, country: str, drop_copies_: bool = True, **options) -> ParsedFeed:
+def parse_feed(landed: DataFrame, country: str, drop_copies_: bool = False, **options) -> ParsedFeed:
     """Parse one country's landed table."""
-    records = _keep(PARSERS[country](landed_records(landed, drop_copies_), **options))
+    records = PARSERS[country](landed_records(landed, drop_copies_), **options)
     return ParsedFeed(records, _bad_files(records))
 
 
-def parse_rates(landed: DataFrame, drop_copies_: bool = True) -> ParsedFeed:
+def parse_rates(landed: DataFrame, drop_copies_: bool = False) -> ParsedFeed:
     """Parse landed rate records; a date repeated within one file spoils the file."""
-    records = _keep(parse_fx(landed_records(landed, drop_copies_)))
+    records = parse_fx(landed_records(landed, drop_copies_))
     repeated = (records.filter(F.col("exchange_date").isNotNull())
                 .groupBy("file_name", "exchange_date")
                 .agg(F.count(F.lit(1)).alias("n"), F.min("file_row").alias("first_bad_row"))

@@ -47,8 +47,10 @@ def start_feed_ingest(spark: SparkSession, country: str, landing_dir: str, schem
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_feed(_landed(batch, names), country)
+        parsed.records.persist()
         rows = source_rows(parsed.well_formed, 0).drop("sales_order_key")
-        keyed = assign_keys(rows, "sales_order_key", batch_id * KEY_SPAN + 1)
+        keyed = assign_keys(
+            rows, "sales_order_key", (batch_id * len(FEEDS) + list(FEEDS).index(country)) * KEY_SPAN + 1)
         (keyed.select(F.lit(country).alias("country"), *SOURCE_COLUMNS)
          .write.mode("overwrite").parquet(f"{output_dir}/rows/batch_id={batch_id}"))
         (parsed.bad_files.select(F.lit(spec.source_table).alias("table_name"), "file_name",
@@ -87,6 +89,7 @@ def start_daily_revenue(spark: SparkSession, country: str, landing_dir: str, sch
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_feed(_landed(batch, names), country)
+        parsed.records.persist()
         paid = parsed.well_formed.filter((F.col("payment_status") == PAID)
                                          & (F.col("shipping_status") == DELIVERED))
         joined = paid.join(F.broadcast(day_rate), paid["order_dt"] == day_rate["exchange_date"], "left")
