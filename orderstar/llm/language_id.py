@@ -46,10 +46,13 @@ def features(text: str) -> np.ndarray:
     return out / max(float(np.linalg.norm(out)), 1e-9)
 
 
-def train_machine(x: np.ndarray, positive: np.ndarray, steps: int = 300, ridge: float = 1e-4) -> np.ndarray:
-    """Weights (the last is the offset) of a squared-hinge support vector machine, classes weighing alike."""
+def train_machine(x: np.ndarray, positive: np.ndarray, negative: np.ndarray, steps: int = 300, ridge: float = 1e-4) -> np.ndarray:
+    """Weights (the last is the offset) of a squared-hinge support vector machine, classes weighing alike.
+
+    Rows in neither class weigh nothing, which spares a copy of the others.
+    """
     y = np.where(positive, 1.0, -1.0).astype(np.float32)
-    share = np.where(positive, 0.5 / max(positive.sum(), 1), 0.5 / max((~positive).sum(), 1)).astype(np.float32)
+    share = (positive * (0.5 / max(positive.sum(), 1)) + negative * (0.5 / max(negative.sum(), 1))).astype(np.float32)
     w = np.zeros(x.shape[1] + 1, np.float32)
     ahead = w.copy()
     for step in range(steps):
@@ -76,11 +79,10 @@ class LanguageModel:
             model.members.setdefault(home.get(lang, lang), []).append(lang)
         of = np.array([home.get(lang, lang) for lang in langs], object)
         if len(model.members) > 1:
-            model.family = {name: train_machine(x, of == name) for name in model.members}
+            model.family = {name: train_machine(x, of == name, of != name) for name in model.members}
         for own in model.members.values():
             for a, b in combinations(own, 2):
-                rows = (labels == a) | (labels == b)
-                model.pair[a, b] = train_machine(x[rows], labels[rows] == a)
+                model.pair[a, b] = train_machine(x, labels == a, labels == b)
         return model
 
     def predict(self, x: np.ndarray) -> tuple[list[str], np.ndarray]:
@@ -134,8 +136,12 @@ def train_language_model(docs: DataFrame, lang_col: str = "lang", text_col: str
     rows = known.where(F.col("draw") < shares[F.col("lang")]).select("lang", "text").mapInArrow(_vectors, "lang string, vector binary").toArrow()
     if not len(rows):
         return LanguageModel()
-    x = np.frombuffer(b"".join(rows["vector"].to_pylist()), np.float16).reshape(len(rows), FEATURES).astype(np.float32)
-    return LanguageModel.train(x, rows["lang"].to_pylist(), families)
+    langs = rows["lang"].to_pylist()
+    x = np.empty((len(rows), FEATURES), np.float32)
+    for k, vector in enumerate(rows["vector"]):
+        x[k] = np.frombuffer(vector.as_buffer(), np.float16)
+    del rows
+    return LanguageModel.train(x, langs, families)
 
 
 def _label(model, rows: int = 256):

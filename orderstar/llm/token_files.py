@@ -11,6 +11,8 @@ import os
 import posixpath
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql.window import Window
 from orderstar.llm.storage import open_store, publish, written
 
 GROUP_TOKENS = 4 << 20
-CACHED_PIECES = 300_000
+CACHED_PIECES = 900_000
 MANIFEST = "part int, name string, documents long, tokens long"
 FILE_SCHEMA = pa.schema([("doc_id", pa.int64()), ("offset", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.list_(pa.int32()))])
 
@@ -41,35 +43,57 @@ class PieceEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
-
-    @staticmethod
-    def pieces(text: str) -> list[str]:
-        first, *rest = text.split(" ")
-        if "" not in rest:
-            return [first, *[" " + r for r in rest]]
-        # In a run of spaces only the last can belong to the next word.
-        out = [first]
-        for part in rest:
-            if out[-1].isspace() and out[-1][-1] == " " and len(out) > 1:
-                spaces = out.pop()
-                out[-1] += spaces
-            out.append(" " + part)
-        return out
+        # Each character of a byte-level token stands for one byte.
+        self.lengths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.lengths[number] = len(token)
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new pieces, each with the space before it.
+
+        Pieces without other white space go many to a text, and the token
+        lengths tell them apart again.
+        """
+        plain, rest = [], []
+        for word in words:
+            (plain if word.split() == [word] else rest).append(word)
+        runs = [" " + " ".join(plain[k:k + 256]) for k in range(0, len(plain), 256)]
+        ids = np.array([i for run in self._ids(runs) for i in run], np.int64)
+        ends = np.cumsum([len(w.encode("utf-8")) + 1 for w in plain])
+        cuts = [0, *((np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1) * 4).tolist()]
+        data = ids.astype("<u4").tobytes()
+        self.known.update((word, data[cuts[k]:cuts[k + 1]]) for k, word in enumerate(plain))
+        self.known.update(zip(rest, self._direct([" " + w for w in rest]), strict=True))
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _direct(self, texts: list[str]) -> list[bytes]:
+        return [np.array(ids, "<u4").tobytes() for ids in self._ids(texts)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [self.pieces(t) for t in texts]
+        cut = [t.split(" ") for t in texts]
+        # In a run of spaces only the last one belongs to the next word, so such texts are encoded whole.
+        whole = [words.count("") > (words[0] == "") for words in cut]
         if len(self.known) > CACHED_PIECES:
-            self.known = {}
-        fresh = list({p for pieces in cut for p in pieces} - self.known.keys())
-        for piece, found in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+            # Frequent pieces came first.
+            self.known = dict(islice(self.known.items(), CACHED_PIECES // 2))
+        self._learn(list(set().union(*(words for words, w in zip(cut, whole, strict=True) if not w)) - self.known.keys()))
+        heads = self._direct([text if w else words[0] for text, words, w in zip(texts, cut, whole, strict=True)])
+        return [head if w else head + b"".join(map(self.known.__getitem__, islice(words, 1, None)))
+                for head, words, w in zip(heads, cut, whole, strict=True)]
+
+
+@lru_cache(maxsize=1)
+def piece_encoder(definition: str) -> PieceEncoder:
+    """The encoder of this process, which later tasks find with its pieces known."""
+    return PieceEncoder(definition)
 
 
 def _write(folder: str, definition, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_store(folder)
-        task, encoder = TaskContext.get(), PieceEncoder(definition.value)
+        task, encoder = TaskContext.get(), piece_encoder(definition.value)
         name = f"tokens-{task.partitionId():05d}.parquet"
         draft = posixpath.join(root, "drafts", f"{name}.{task.taskAttemptId()}")
         end = np.array([end_id], "<u4").tobytes()
