@@ -152,6 +152,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, id_col:
     ordered = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
                .repartitionByRange(parts, "id").sortWithinPartitions("id", "text"))
     files = written(ordered.mapInArrow(_write(folder, definition, end_id), MANIFEST), folder, "manifest")
+    store, root = open_store(folder)
+    # Without documents there are no files, but still a folder to read.
+    store.create_dir(posixpath.join(root, "tokens"), recursive=True)
     # One row per file, so a single ordered window is small.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("first", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
