@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 from orderstar.llm.storage import open_store, publish, written
 
 GROUP_TOKENS = 4 << 20
-CACHED_PIECES = 900_000
+CACHED_PIECES = 400_000
 MANIFEST = "part int, name string, documents long, tokens long"
 FILE_SCHEMA = pa.schema([("doc_id", pa.int64()), ("offset", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.list_(pa.int32()))])
 
