@@ -10,12 +10,15 @@ wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.plans import audits, curate as cur, fact as fct, ingest, rates as rt, reports as rep
+from orderstar.plans import audits, curate as cur, customers, fact as fct, ingest, rates as rt, reports as rep
 from orderstar.plans.dimensions import day_counter
-from orderstar.plans.star import build_star_schema as _build_star, star_tables
+from orderstar.plans.star import build_star_schema as _build_star, described_fact, landing_to_star as _landing_to_star, star_tables
 from orderstar.operators.keys import member_hash
 from orderstar.functions.text import fold_name
 from orderstar.schemas import FEEDS, RATE_TABLE
@@ -133,6 +136,30 @@ def payment_mix_by_country(spark, root):
     return rep.payment_mix_by_country(_sales(spark, root))
 
 
+def sales_by_payment_provider(spark, root):
+    return rep.sales_by_payment_provider(_sales(spark, root))
+
+
+def brand_switching(spark, root):
+    return customers.brand_switching(_sales(spark, root))
+
+
+def customer_address_changes(spark, root):
+    return customers.customer_address_changes(_sales(spark, root))
+
+
+def resolve_customer_identities(spark, root):
+    return customers.resolve_customer_identities(cur.curated_sales(spark, root))
+
+
+def fx_restatement_impact(spark, root):
+    return rt.fx_restatement_impact(_sales(spark, root), load_rates(spark, root).well_formed)
+
+
+def order_change_history(spark, root):
+    return audits.order_change_history(audits.tagged(_feeds(spark, root)))
+
+
 def weekday_weekend_revenue(spark, root):
     return rep.weekday_weekend_revenue(_sales(spark, root))
 
@@ -264,19 +291,21 @@ def preview_feed_rows(spark, root):
 
 # ------------------------------------------------------------------ ingest
 
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def _ingest_one(spark, root, table_name):
     """Run one table's ingest in a fresh warehouse seeded with the earlier ledger."""
-    import datetime as _dt
     wh = Warehouse(spark, new_run_dir(spark, "ingest"))
     ingest.seed_ledger(wh, _ledger(spark, root))
-    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     if table_name == RATE_TABLE:
         plan = ingest.plan_rate_load(read_table(spark, root, "fx_rates"), wh.read("load_ledger"))
     else:
         country = next(c for c, s in FEEDS.items() if s.source_table == table_name)
         plan = ingest.plan_sales_load(read_table(spark, root, FEEDS[country].landed_table),
                                       country, wh.read("load_ledger"))
-    return ingest.run_load(wh, plan, ingest.next_load_id(wh), now)
+    return ingest.run_load(wh, plan, ingest.next_load_id(wh), _now())
 
 
 def ingest_in_sales(spark, root):
@@ -295,6 +324,16 @@ def ingest_fx_rates(spark, root):
     return _ingest_one(spark, root, RATE_TABLE)
 
 
+def ingest_landing_files(spark, root):
+    """Load the raw order files of ``landing_files`` into the source tables of a new warehouse."""
+    written = ingest.load_landing_files(Warehouse(spark, new_run_dir(spark, "ingest")), read_table(spark, root, "landing_files"), _now())
+    return reduce(DataFrame.unionByName, [rows.select(F.lit(c).alias("country"), "*") for c, rows in written.items()])
+
+
+def landing_load_report(spark, root):
+    return ingest.landing_load_report(read_table(spark, root, "landing_files"))
+
+
 # ------------------------------------------------------------------ star schema
 
 def _star(spark, root):
@@ -307,6 +346,13 @@ def build_star_schema(spark, root):
     return _build_star(spark, root, new_run_dir(spark, "star"))
 
 
+def landing_to_star(spark, root):
+    """Build a star from the raw order files alone and describe its fact rows."""
+    wh_root = new_run_dir(spark, "star")
+    _landing_to_star(spark, read_table(spark, root, "landing_files"), root, wh_root)
+    return described_fact(star_tables(spark, wh_root))
+
+
 def load_region_dim(spark, root):
     return _star(spark, root)["region_dim"]
 

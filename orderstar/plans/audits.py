@@ -181,6 +181,22 @@ def pending_feed_files(feeds: dict[str, ParsedFeed], rates: ParsedFeed,
     return reduce(DataFrame.unionByName, frames)
 
 
+def order_change_history(records: DataFrame) -> DataFrame:
+    """Every version of an order's date, statuses and amounts, with the time it was current.
+
+    Records of one delivery time are reduced to one before the window, which then
+    holds an order's deliveries only.
+    """
+    tracked = ["order_dt", "payment_status", "shipping_status", "final_order_amount", "tax_amount"]
+    states = (records.where("order_id IS NOT NULL").groupBy("country", "order_id", "file_modified")
+              .agg(F.max_by(F.struct(*tracked), F.struct("file_name", "file_row")).alias("state")))
+    in_time = Window.partitionBy("country", "order_id").orderBy("file_modified")
+    versions = states.withColumn("before", F.lag("state").over(in_time)).where("NOT state <=> before")
+    until = F.lead("file_modified").over(in_time)
+    return versions.select("country", "order_id", F.row_number().over(in_time).alias("version_no"), "state.*",
+                           F.col("file_modified").alias("valid_from"), until.alias("valid_to"), until.isNull().alias("is_current"))
+
+
 def recent_loads(ledger: DataFrame, k: int = 10) -> DataFrame:
     w = Window.partitionBy("table_name").orderBy(F.desc("load_time"), F.asc("file_name"), F.asc("entry_id"))
     return (ledger.withColumn("recent_rank", F.row_number().over(w)).filter(F.col("recent_rank") <= k)
@@ -248,6 +264,22 @@ SELECT d.country, d.order_dt, d.files, d.latest_modified,
 FROM d LEFT JOIN o ON o.country = d.country AND o.order_dt IS NOT DISTINCT FROM d.order_dt
 GROUP BY d.country, d.order_dt, d.files, d.latest_modified""")
 
+ORDER_CHANGE_HISTORY_SQL = with_curated_sales("""
+, s AS (SELECT country, order_id, file_modified, order_dt, payment_status, shipping_status, final_order_amount, tax_amount
+        FROM well_formed WHERE order_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY country, order_id, file_modified ORDER BY file_name DESC, file_row DESC) = 1)
+, v AS (SELECT * FROM s
+        WINDOW w AS (PARTITION BY country, order_id ORDER BY file_modified)
+        QUALIFY row_number() OVER w = 1
+             OR order_dt IS DISTINCT FROM lag(order_dt) OVER w OR payment_status IS DISTINCT FROM lag(payment_status) OVER w
+             OR shipping_status IS DISTINCT FROM lag(shipping_status) OVER w
+             OR final_order_amount IS DISTINCT FROM lag(final_order_amount) OVER w
+             OR tax_amount IS DISTINCT FROM lag(tax_amount) OVER w)
+SELECT country, order_id, CAST(row_number() OVER w AS INTEGER) AS version_no, order_dt, payment_status, shipping_status,
+       final_order_amount, tax_amount, file_modified AS valid_from, lead(file_modified) OVER w AS valid_to,
+       lead(file_modified) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY country, order_id ORDER BY file_modified)""")
+
 RECENT_LOADS_SQL = """
 SELECT table_name, CAST(recent_rank AS INTEGER) AS recent_rank, entry_id, file_name, file_modified, row_count,
        status, load_time

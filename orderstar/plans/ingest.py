@@ -15,6 +15,7 @@ as they were, and its retry simply writes again.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from orderstar.operators.broadcast import checked_broadcast
 from orderstar.operators.keys import assign_keys, max_key
 from orderstar.schemas import FEEDS, LEDGER_SCHEMA, RATE_COLUMNS, RATE_TABLE, SALES_FIELDS
 from orderstar.sources.feeds import ParsedFeed, parse_feed, parse_rates
+from orderstar.sources.landing import country_of, unpack_files
 from orderstar.warehouse import Warehouse
 
 LOADED = "LOADED"
@@ -77,11 +79,13 @@ class LoadPlan:
                  key_base: int = 0, rates: bool = False):
         self.table_name = table_name
         self.parsed = parsed
-        self.pending = pending_files(file_versions(parsed.records), ledger, table_name)
+        versions = parsed.files if parsed.files is not None else file_versions(parsed.records)
+        self.pending = pending_files(versions, ledger, table_name)
         pending_names = checked_broadcast(self.pending.select("file_name"))
         self.to_load = parsed.well_formed.join(pending_names, "file_name", "left_semi")
         self.rows = rate_rows(self.to_load) if rates else source_rows(self.to_load, key_base)
-        self.rejected = parsed.bad_files.join(pending_names, "file_name", "left_semi")
+        self.loaded = self.pending.join(parsed.bad_files, "file_name", "left_anti")
+        self.rejected = parsed.bad_files.join(self.pending.select("file_name", "file_modified"), "file_name")
         self.quarantine = parsed.records.filter(F.col("bad_field").isNotNull()).join(
             pending_names, "file_name", "left_semi")
 
@@ -98,6 +102,50 @@ def plan_rate_load(landed: DataFrame | ParsedFeed, ledger: DataFrame | None) ->
     return LoadPlan(RATE_TABLE, parsed, ledger, rates=True)
 
 
+def unpacked_feed(unpacked: DataFrame, country: str) -> ParsedFeed:
+    """Parse what ``unpack_files`` read, counting unreadable files among the bad ones."""
+    files = unpacked.where("file_row = 0")
+    parsed = parse_feed(unpacked.where("file_row > 0").drop("record_count", "unreadable"), country)
+    unreadable = files.where("unreadable").select("file_name", F.lit(0).cast("bigint").alias("bad_records"),
+                                                  F.lit(None).cast("bigint").alias("first_bad_row"))
+    return ParsedFeed(parsed.records, parsed.bad_files.unionByName(unreadable),
+                      files.select("file_name", "file_modified", "record_count"))
+
+
+def load_landing_files(wh: Warehouse, files: DataFrame, load_time: _dt.datetime) -> dict[str, DataFrame]:
+    """Load the pending order files among ``files`` into the source tables; rows written per country.
+
+    Only pending files are unpacked.  What they hold is written once, to a folder
+    of this run, so that no later step reads a raw file again.
+    """
+    written = {}
+    for country, spec in FEEDS.items():
+        own = files.where(country_of(F.col("file_name")) == country)
+        listed = own.select("file_name", "file_modified", F.lit(0).cast("bigint").alias("record_count"))
+        pending = pending_files(listed, wh.read("load_ledger"), spec.source_table)
+        load_id = next_load_id(wh)
+        unpacked = wh.write_snapshot(unpack_files(own.join(pending, "file_name", "left_semi"), country),
+                                     f"unpacked/{spec.source_table}/{load_id}")
+        base = max_key(read_source(wh, spec.source_table), "sales_order_key")
+        plan = LoadPlan(spec.source_table, unpacked_feed(unpacked, country), wh.read("load_ledger"), base)
+        written[country] = run_load(wh, plan, load_id, load_time)
+    return written
+
+
+def landing_load_report(files: DataFrame) -> DataFrame:
+    """Whether each order file loads, with how many records, or why not."""
+    reports = []
+    for country in FEEDS:
+        unpacked = unpack_files(files, country).checkpoint()
+        malformed = unpacked_feed(unpacked, country).bad_files.where("bad_records > 0").select("file_name", F.lit(True).alias("malformed"))
+        reason = F.when(F.col("unreadable"), "unreadable").when(F.col("malformed"), "malformed")
+        reports.append(unpacked.where("file_row = 0").join(malformed, "file_name", "left").select(
+            "file_name", F.lit(country).alias("country"), "file_modified",
+            F.when(reason.isNull(), LOADED).otherwise("REJECTED").alias("status"), reason.alias("reason"),
+            F.when(reason.isNull(), F.col("record_count")).otherwise(0).alias("record_count")))
+    return reduce(DataFrame.unionByName, reports)
+
+
 # ------------------------------------------------------------------ ledger
 
 def committed_loads(ledger: DataFrame | None, table_name: str) -> list[int]:
@@ -120,9 +168,8 @@ def read_source(wh: Warehouse, table_name: str) -> DataFrame | None:
 
 def ledger_entries(loaded: DataFrame, table_name: str, load_id: int, entry_base: int,
                    load_time: _dt.datetime) -> DataFrame:
-    """One 'LOADED' entry per loaded file."""
-    per_file = loaded.groupBy(F.col("stg_file_name").alias("file_name")).agg(
-        F.max("stg_last_modified").alias("file_modified"), F.count(F.lit(1)).alias("row_count"))
+    """One 'LOADED' entry per loaded file, files without records included."""
+    per_file = loaded.select("file_name", "file_modified", F.col("record_count").alias("row_count"))
     keyed = assign_keys(per_file, "entry_id", entry_base + 1)
     return keyed.select(
         "entry_id", F.lit(load_id).cast("bigint").alias("load_id"),
@@ -140,19 +187,23 @@ def run_load(wh: Warehouse, plan: LoadPlan, load_id: int, load_time: _dt.datetim
     """Write one table's pending rows, then record them; returns the rows written.
 
     Malformed pending files go to ``rejected_files`` and their bad records
-    to ``quarantine`` instead of failing the run.
+    to ``quarantine`` instead of failing the run, once per version of a file.
     """
     target = f"{wh.path(plan.table_name)}/load_id={load_id}"
     plan.rows.write.mode("overwrite").parquet(target)
     written = wh.spark.read.parquet(target)
-    entries = ledger_entries(written, plan.table_name, load_id,
+    entries = ledger_entries(plan.loaded, plan.table_name, load_id,
                              max_key(wh.read("load_ledger"), "entry_id"), load_time)
     wh.append(entries, "load_ledger")
-    wh.append(plan.rejected.select(F.lit(plan.table_name).alias("table_name"), "file_name",
-                                   "bad_records", "first_bad_row",
-                                   F.lit(load_id).cast("bigint").alias("load_id")),
-              "rejected_files")
-    wh.append(quarantine_rows(plan.quarantine, plan.table_name), "quarantine")
+    rejected = plan.rejected.select(F.lit(plan.table_name).alias("table_name"), "file_name", "file_modified",
+                                    "bad_records", "first_bad_row", F.lit(load_id).cast("bigint").alias("load_id"))
+    version, reported = ["table_name", "file_name", "file_modified"], wh.read("rejected_files")
+    if reported is not None:
+        rejected = rejected.join(reported, version, "left_anti")
+    rejected = rejected.checkpoint()
+    bad_records = plan.quarantine.join(rejected, ["file_name", "file_modified"], "left_semi")
+    wh.append(quarantine_rows(bad_records, plan.table_name), "quarantine")
+    wh.append(rejected, "rejected_files")
     return written
 
 

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderstar.functions.calendar import month_start
+from orderstar.functions.money import default_rate, to_usd
 from orderstar.operators.broadcast import checked_broadcast
 from orderstar.plans.curate import with_curated_sales
 from orderstar.schemas import FEEDS
@@ -53,6 +55,30 @@ def orders_without_rate(curated: DataFrame, rates: DataFrame) -> DataFrame:
                  F.sum("local_total_order_amt").cast("decimal(20,2)").alias("local_total")))
 
 
+def fx_restatement_impact(sales: DataFrame, rate_records: DataFrame) -> DataFrame:
+    """US-dollar revenue at each date's first published rate against today's, per country and month.
+
+    ``rate_records`` are all records of well-formed rate files.
+    """
+    currencies = [spec.rate_column for spec in FEEDS.values()]
+    first = (rate_records.where("exchange_date IS NOT NULL").groupBy("exchange_date")
+             .agg(F.min_by(F.struct(*currencies), F.struct("file_modified", "file_name")).alias("first")))
+    published = reduce(F.coalesce, [F.when(F.col("country") == spec.country, F.col("first")[spec.rate_column])
+                                    for spec in FEEDS.values()])
+    # One row per calendar date, so the rates are always small enough to broadcast.
+    priced = (sales.join(F.broadcast(first), sales["order_dt"] == first["exchange_date"], "left")
+              .withColumn("first_rate", default_rate(published)))
+
+    def total(amount) -> F.Column:
+        return F.sum(amount).cast("decimal(38,8)")
+    return (priced.groupBy("country", month_start(F.col("order_dt")).alias("order_month"))
+            .agg(total(to_usd(F.col("local_total_order_amt"), F.col("first_rate"))).alias("first_usd"),
+                 total("us_total_order_amt").alias("current_usd"),
+                 F.count_if(F.col("first_rate") != F.col("exchange_rate")).alias("restated_orders"))
+            .select("country", "order_month", "first_usd", "current_usd",
+                    (F.col("current_usd") - F.col("first_usd")).cast("decimal(38,8)").alias("change_usd"), "restated_orders"))
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 FX_RATE_GAPS_SQL = with_curated_sales("""

@@ -87,6 +87,11 @@ def payment_mix_by_country(sales: DataFrame) -> DataFrame:
     return per.withColumn("order_share", _ratio(F.col("orders"), total))
 
 
+def sales_by_payment_provider(sales: DataFrame) -> DataFrame:
+    """Orders and revenue per payment provider; orders without one are a group of their own."""
+    return sales.groupBy("country", "payment_provider").agg(_orders(), usd_revenue().alias("usd_revenue"))
+
+
 def weekday_weekend_revenue(sales: DataFrame) -> DataFrame:
     out = (sales.groupBy("country", day_type(F.col("order_dt")).alias("day_type"))
            .agg(_orders(), usd_revenue().alias("usd_revenue"),
@@ -270,6 +275,9 @@ FROM sales GROUP BY ALL""")
 DAILY_REVENUE_BY_REGION_SQL = with_curated_sales(f"""
 SELECT region, order_dt, count(*) AS orders, {_REV} AS usd_revenue FROM sales GROUP BY ALL""")
 
+SALES_BY_PAYMENT_PROVIDER_SQL = with_curated_sales(f"""
+SELECT country, payment_provider, count(*) AS orders, {_REV} AS usd_revenue FROM sales GROUP BY ALL""")
+
 MEMORY_TIER_SALES_SQL = with_curated_sales(f"""
 SELECT country,
        CASE WHEN len(string_split(mobile_key, '/')) >= 4 THEN string_split(mobile_key, '/')[4] END AS memory,

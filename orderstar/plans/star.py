@@ -20,7 +20,7 @@ from orderstar.operators.keys import max_key
 from orderstar.plans import ingest
 from orderstar.plans.curate import curate, daily_rates, union_feeds
 from orderstar.plans.dimensions import DIMENSIONS, conform_existing, new_dimension_rows
-from orderstar.plans.fact import check_star_keys, sales_fact
+from orderstar.plans.fact import LOOKUPS, check_star_keys, sales_fact
 from orderstar.schemas import FEEDS, RATE_TABLE
 from orderstar.sources.feeds import parse_feed, parse_rates, read_table
 from orderstar.warehouse import Warehouse
@@ -40,6 +40,14 @@ def parse_landed(spark: SparkSession, landed_root: str) -> dict:
     return parsed
 
 
+def seed_dimensions(wh: Warehouse, landed_root: str) -> None:
+    """Start the dimensions from the members that earlier loads inserted."""
+    for name in SEEDED_DIMENSIONS:
+        path = f"{landed_root.rstrip('/')}/{name}.parquet"
+        if wh._fs_exists(path):
+            wh.write_snapshot(conform_existing(wh.spark.read.parquet(path), DIMENSIONS[name]), name)
+
+
 def bootstrap(wh: Warehouse, landed_root: str, parsed: dict | None = None) -> None:
     """Seed a new warehouse from the earlier ledger, dimensions and loads.
 
@@ -54,11 +62,7 @@ def bootstrap(wh: Warehouse, landed_root: str, parsed: dict | None = None) -> No
     ledger_path = f"{landed_root.rstrip('/')}/load_ledger.parquet"
     if wh._fs_exists(ledger_path):
         ingest.seed_ledger(wh, spark.read.parquet(ledger_path))
-    for name in SEEDED_DIMENSIONS:
-        path = f"{landed_root.rstrip('/')}/{name}.parquet"
-        if wh._fs_exists(path):
-            seed = conform_existing(spark.read.parquet(path), DIMENSIONS[name])
-            wh.write_snapshot(seed, name)
+    seed_dimensions(wh, landed_root)
     if wh._fs_exists(ledger_path):
         for country, spec in FEEDS.items():
             ingest.restore_earlier_loads(wh, parsed[country], spec.source_table)
@@ -112,8 +116,32 @@ def build_star_schema(spark: SparkSession, landed_root: str, warehouse_root: str
     wh = Warehouse(spark, warehouse_root)
     parsed = parse_landed(spark, landed_root)
     bootstrap(wh, landed_root, parsed)
-    written = run_ingest(wh, parsed, load_time)
-    curated = run_curation(wh)
+    return finish_star(wh, run_ingest(wh, parsed, load_time), checks)
+
+
+def landing_to_star(spark: SparkSession, files: DataFrame, landed_root: str, warehouse_root: str,
+                    load_time: _dt.datetime | None = None) -> DataFrame:
+    """Build or refresh a star from raw order files; rows written per table.
+
+    ``files`` holds ``file_name``, ``file_modified`` and ``content``.  Rate records
+    and the members known so far come from ``landed_root``.  A marker tells that
+    the members are in place; without it a stopped first run seeds them again.
+    """
+    load_time = load_time or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    wh = Warehouse(spark, warehouse_root)
+    marker = wh.path("seeded")
+    if not wh._fs_exists(f"{marker}/_SUCCESS"):
+        seed_dimensions(wh, landed_root)
+        spark.range(1).write.mode("overwrite").parquet(marker)
+    written = {FEEDS[c].source_table: rows for c, rows in ingest.load_landing_files(wh, files, load_time).items()}
+    rates = ingest.plan_rate_load(read_table(spark, landed_root, "fx_rates"), wh.read("load_ledger"))
+    written[RATE_TABLE] = ingest.run_load(wh, rates, ingest.next_load_id(wh), load_time)
+    return finish_star(wh, written)
+
+
+def finish_star(wh: Warehouse, written: dict[str, DataFrame], checks: bool = True) -> DataFrame:
+    """Curate the source tables, extend the dimensions and rebuild the fact; rows per table."""
+    spark, curated = wh.spark, run_curation(wh)
     union = union_feeds(*curated.values()).cache()
     dims = run_dimensions(wh, union)
     fact = wh.write_snapshot(sales_fact(union, dims), "sales_fact")
@@ -128,6 +156,18 @@ def build_star_schema(spark: SparkSession, landed_root: str, warehouse_root: str
                                  "table_name string, row_count bigint")
 
 
+def described_fact(tables: dict[str, DataFrame]) -> DataFrame:
+    """The fact with each foreign key replaced by what identifies the member it points to."""
+    out = tables["sales_fact"]
+    for foreign, (name, _, attributes) in LOOKUPS.items():
+        own = [a for a in attributes if a not in ("country", "region") or name == "region_dim"]
+        members = tables[name].select(F.col(DIMENSIONS[name].key).alias(foreign), *own)
+        out = out.join(members, foreign)
+    return out.select("order_code", "order_dt", "country", "region", "mobile_key", "customer_name", "contact_no",
+                      "shipping_address", "payment_method", "payment_provider", F.col("promo_code").alias("promotion_code"),
+                      "order_quantity", "local_total_order_amt", "local_tax_amt", "exchange_rate", "us_total_order_amt", "usd_tax_amt")
+
+
 def star_tables(spark: SparkSession, warehouse_root: str) -> dict[str, DataFrame]:
     """The dimensions and the fact of a built warehouse."""
     wh = Warehouse(spark, warehouse_root)

@@ -175,6 +175,9 @@ class ParsedFeed:
     bad_files: DataFrame
     """One row per file holding a malformed record: file_name, bad_records, first_bad_row."""
 
+    files: DataFrame | None = None
+    """Name, time and record count of every file, where files without records count too."""
+
     _well_formed: DataFrame | None = None
 
     @property

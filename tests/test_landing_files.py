@@ -1,76 +1,103 @@
-"""Raw landing files read back into the landed-record layout."""
+"""Raw order files: listed, unpacked, loaded once and taken to the star."""
 
 from __future__ import annotations
 
+import datetime as dt
+import gzip
+import io
 import json
-import os
 import tempfile
+from pathlib import Path
 
-from orderstar.sources.landing import (
-    file_manifest, read_csv_records, read_json_records, read_parquet_records,
-)
-from orderstar.sources.feeds import parse_in, landed_records
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 
+from orderstar import jobs
+from orderstar.plans import ingest
+from orderstar.schemas import JSON_KEYS
+from orderstar.sources.landing import file_manifest, landing_files
+from orderstar.warehouse import Warehouse
 
-def _landing():
-    root = tempfile.mkdtemp(prefix="landing-")
-    for sub in ("sales/source=IN/format=csv", "sales/source=FR/format=json",
-                "sales/source=US/format=parquet"):
-        os.makedirs(os.path.join(root, sub))
-    return root
+HEADER = ",".join(f"c{k}" for k in range(16)) + "\n"
+# Made-up orders; the damaged and malformed ones are invented for the test.
+LINE = 'O1,"Ann, B",B/M/C/8GB/128GB,2,100,200,"NULL",180.00,32.40,2024-01-05,Paid,Delivered,UPI,P,,"1 Road\nTown ""x"""\n'
+OBJECT = dict(zip(JSON_KEYS, ["F1", "Zoé", "B/M/C/8GB/128GB", "2", 100, 200, None, 180.5, 32.4, "2024-01-05", "Paid", "Delivered",
+                              "Card", "P", "1", "Rue"], strict=True))
 
 
-def test_csv_by_position_with_quotes_and_line_breaks(spark):
-    root = _landing()
-    # Made-up order lines for the test.
-    text = ('a,b,c\n'
-            '1,"x, with comma",NULL\n'
-            '2,"line\nbreak",\n'
-            '3,"say ""hi""",null\n')
-    with open(os.path.join(root, "sales/source=IN/format=csv/in_1.csv"), "w") as f:
-        f.write(text)
-    rows = read_csv_records(spark, root, "sales/source=IN", ["k", "v", "w"]).orderBy("file_row").collect()
-    assert [r.file_row for r in rows] == [1, 2, 3]
-    assert rows[0].file_name == "sales/source=IN/format=csv/in_1.csv"
-    assert rows[0].v == "x, with comma" and rows[0].w == "NULL"
-    assert rows[1].v == "line\nbreak"
-    assert rows[2].v == 'say "hi"' and rows[2].w == "null"
+def _parquet(*columns: str) -> bytes:
+    whole = {"Quantity": 1, "Price per Unit": 5, "Total Price": 5}
+    table = pa.table({c: [whole.get(c, "x")] * 3 for c in columns})
+    out = io.BytesIO()
+    pq.write_table(table, out)
+    return out.getvalue()
 
 
-def test_json_array_elements_become_records(spark):
-    root = _landing()
-    items = [{"Order ID": "A1", "Quantity": 2}, {"Order ID": "A2", "Quantity": "3"}, {"Order ID": "A3"}]
-    with open(os.path.join(root, "sales/source=FR/format=json/fr_1.json"), "w") as f:
-        json.dump(items, f, indent=2)
-    rows = read_json_records(spark, root, "sales/source=FR").orderBy("file_row").collect()
-    assert [r.file_row for r in rows] == [1, 2, 3]
-    assert [json.loads(r.record) for r in rows] == items
+@pytest.fixture()
+def folder():
+    root = Path(tempfile.mkdtemp(prefix="landing-"))
+    array = json.dumps([OBJECT, OBJECT], indent=1, ensure_ascii=False).encode()
+    files = {
+        "source=IN/format=csv/good.csv": (HEADER + LINE + LINE).encode(),
+        "source=IN/format=csv/resent/packed.csv.gz": gzip.compress((HEADER + LINE).replace("\n", "\r\n").encode()),
+        "source=IN/format=csv/empty.csv": HEADER.encode(),
+        "source=IN/format=csv/cut.csv": (HEADER + LINE)[:-9].encode(),
+        "source=IN/format=csv/short.csv": (HEADER + LINE + "O2,x\n").encode(),
+        "source=IN/format=csv/word.csv": (HEADER + LINE.replace(",2,", ",two,")).encode(),
+        "source=IN/format=csv/upload.csv.tmp": b"O1",
+        "source=FR/format=json/good.json": array,
+        "source=FR/format=json/none.json": b"[ ]",
+        "source=FR/format=json/cut.json": array[:-20],
+        "source=FR/format=json/cut.json.gz": gzip.compress(array)[:-12],
+        "source=FR/format=json/words.json": b'["a"]',
+        "source=FR/format=json/word.json": json.dumps([OBJECT | {"Quantity": "deux"}]).encode(),
+        "source=US/format=parquet/good.parquet": _parquet("Phone", "Order ID", "Quantity"),
+        "source=US/format=parquet/cut.parquet": _parquet("Phone", "Order ID")[:-30],
+    }
+    for name, content in files.items():
+        path = root / "sales" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+    return str(root)
 
 
-def test_parquet_rows_numbered_and_manifest(spark):
-    root = _landing()
-    df = spark.createDataFrame([("A", 1), ("B", 2), ("C", 3)], "order_id string, qty bigint")
-    df.coalesce(1).write.parquet(os.path.join(root, "sales/source=US/format=parquet/us_1"))
-    rows = read_parquet_records(spark, root, "sales/source=US").orderBy("file_row").collect()
-    assert [(r.order_id, r.file_row) for r in rows] == [("A", 1), ("B", 2), ("C", 3)]
-    manifest = file_manifest(spark, root, ("parquet",)).collect()
-    assert len(manifest) == 1 and manifest[0].country == "US" and manifest[0].file_format == "parquet"
-    assert manifest[0].file_size > 0
+def test_every_file_is_loaded_or_rejected_with_its_reason(spark, folder):
+    rows = ingest.landing_load_report(landing_files(spark, folder)).collect()
+    found = {r.file_name.split("/", 3)[3]: (r.country, r.reason, r.record_count) for r in rows}
+    assert found == {
+        "good.csv": ("IN", None, 2), "resent/packed.csv.gz": ("IN", None, 1), "empty.csv": ("IN", None, 0),
+        "cut.csv": ("IN", "unreadable", 0), "short.csv": ("IN", "unreadable", 0), "word.csv": ("IN", "malformed", 0),
+        "good.json": ("FR", None, 2), "none.json": ("FR", None, 0), "cut.json": ("FR", "unreadable", 0),
+        "cut.json.gz": ("FR", "unreadable", 0), "words.json": ("FR", "unreadable", 0), "word.json": ("FR", "malformed", 0),
+        "good.parquet": ("US", None, 3), "cut.parquet": ("US", "unreadable", 0)}
+    assert all((r.status == "LOADED") == (r.reason is None) for r in rows)
+    assert file_manifest(spark, folder).count() == len(rows)
 
 
-def test_csv_records_parse_like_landed_rows(spark):
-    root = _landing()
-    header = ("order_id,customer_name,mobile_key,order_quantity,unit_price,order_value,promotion_code,"
-              "final_order_amount,tax_amount,order_dt,payment_status,shipping_status,payment_method,"
-              "payment_provider,mobile,shipping_address\n")
-    # Made-up orders: one good, one with a quantity spelled out.
-    good = 'O1,Ann,B/M/C/8GB/128GB,2,100,200,,180.00,32.40,2024-01-05,Paid,Delivered,UPI,P,+91 1,"1 Road, Town"\n'
-    bad = 'O2,Bo,B/M/C/8GB/128GB,two,100,200,NULL,180.00,32.40,2024-01-05,Paid,Delivered,UPI,P,,x\n'
-    with open(os.path.join(root, "sales/source=IN/format=csv/in_2.csv"), "w") as f:
-        f.write(header + good + bad)
-    cols = header.strip().split(",")
-    landed = read_csv_records(spark, root, "sales/source=IN", cols)
-    parsed = parse_in(landed_records(landed)).orderBy("file_row").collect()
-    assert parsed[0].bad_field is None and parsed[0].order_quantity == 2
-    assert parsed[0].promotion_code is None and parsed[0].shipping_address == "1 Road, Town"
-    assert parsed[1].bad_field == "order_quantity" and parsed[1].bad_value == "two"
+def test_files_load_once_and_rejects_are_reported_once(spark, folder):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    files = landing_files(spark, folder)
+    written = ingest.load_landing_files(wh, files, dt.datetime(2025, 3, 1))
+    india = {(r.stg_file_name.rsplit("/", 1)[1], r.stg_row_number): r for r in written["IN"].collect()}
+    assert set(india) == {("good.csv", 1), ("good.csv", 2), ("packed.csv.gz", 1)}
+    first = india["good.csv", 1]
+    assert (first.customer_name, first.promotion_code, first.contact_no) == ("Ann, B", None, None)
+    assert first.shipping_address == '1 Road\nTown "x"' and len({r.sales_order_key for r in india.values()}) == 3
+    assert {r.customer_name for r in written["FR"].collect()} == {"Zoé"} and written["US"].count() == 3
+    tables = {name: wh.read(name).count() for name in ("load_ledger", "rejected_files", "quarantine")}
+    assert tables == {"load_ledger": 6, "rejected_files": 8, "quarantine": 2}
+    again = ingest.load_landing_files(wh, files, dt.datetime(2025, 3, 2))
+    assert all(rows.count() == 0 for rows in again.values())
+    assert tables == {name: wh.read(name).count() for name in tables}
+
+
+def test_star_from_raw_files_holds_every_dated_order(spark, sf0001):
+    report = jobs.landing_load_report(spark, sf0001).collect()
+    loaded = jobs.ingest_landing_files(spark, sf0001)
+    assert loaded.count() == sum(r.record_count for r in report) > 0 and {r.reason for r in report} == {None, "unreadable", "malformed"}
+    star = jobs.landing_to_star(spark, sf0001)
+    paid = loaded.where("payment_status = 'Paid' AND shipping_status = 'Delivered' AND order_dt IS NOT NULL")
+    assert 0 < star.count() <= paid.count()
+    columns = ["country", "customer_name", "contact_no", "shipping_address", "mobile_key", "payment_provider", "order_dt"]
+    assert star.select(columns).exceptAll(paid.select(columns)).count() == 0
