@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from orderstar.plans import audits, curate as cur, customers, fact as fct, ingest, rates as rt, reports as rep
 from orderstar.plans.dimensions import day_counter
-from orderstar.plans.star import build_star_schema as _build_star, described_fact, landing_to_star as _landing_to_star, star_tables
+from orderstar.plans.star import (
+    SEEDED_DIMENSIONS, build_star_schema as _build_star, described_fact, extend_dimension,
+    landing_to_star as _landing_to_star, seed_dimensions, star_tables,
+)
 from orderstar.operators.keys import member_hash
 from orderstar.functions.text import fold_name
 from orderstar.schemas import FEEDS, RATE_TABLE
@@ -336,9 +339,9 @@ def landing_load_report(spark, root):
 
 # ------------------------------------------------------------------ star schema
 
-def _star(spark, root):
+def _star(spark, root, checks=True):
     wh_root = new_run_dir(spark, "star")
-    _build_star(spark, root, wh_root)
+    _build_star(spark, root, wh_root, checks=checks)
     return star_tables(spark, wh_root)
 
 
@@ -353,28 +356,36 @@ def landing_to_star(spark, root):
     return described_fact(star_tables(spark, wh_root))
 
 
+def _load_dimension(spark, root, name):
+    """Extend one dimension, as earlier loads left it, by the members of the curated sales."""
+    wh = Warehouse(spark, new_run_dir(spark, "dimension"))
+    if name in SEEDED_DIMENSIONS:
+        seed_dimensions(wh, root, (name,))
+    return extend_dimension(wh, cur.curated_sales(spark, root), name)
+
+
 def load_region_dim(spark, root):
-    return _star(spark, root)["region_dim"]
+    return _load_dimension(spark, root, "region_dim")
 
 
 def load_product_dim(spark, root):
-    return _star(spark, root)["product_dim"]
+    return _load_dimension(spark, root, "product_dim")
 
 
 def load_promo_code_dim(spark, root):
-    return _star(spark, root)["promo_code_dim"]
+    return _load_dimension(spark, root, "promo_code_dim")
 
 
 def load_customer_dim(spark, root):
-    return _star(spark, root)["customer_dim"]
+    return _load_dimension(spark, root, "customer_dim")
 
 
 def load_payment_dim(spark, root):
-    return _star(spark, root)["payment_dim"]
+    return _load_dimension(spark, root, "payment_dim")
 
 
 def load_date_dim(spark, root):
-    return _star(spark, root)["date_dim"]
+    return _load_dimension(spark, root, "date_dim")
 
 
 def load_sales_fact(spark, root):
@@ -387,7 +398,8 @@ def sales_fact_legacy_lookup(spark, root):
 
 
 def check_star_keys(spark, root):
-    tables = _star(spark, root)
+    # The build would stop at a bad key; this report is there to show it.
+    tables = _star(spark, root, checks=False)
     return fct.check_star_keys(tables["sales_fact"], tables)
 
 

@@ -40,9 +40,9 @@ def parse_landed(spark: SparkSession, landed_root: str) -> dict:
     return parsed
 
 
-def seed_dimensions(wh: Warehouse, landed_root: str) -> None:
+def seed_dimensions(wh: Warehouse, landed_root: str, names: tuple = SEEDED_DIMENSIONS) -> None:
     """Start the dimensions from the members that earlier loads inserted."""
-    for name in SEEDED_DIMENSIONS:
+    for name in names:
         path = f"{landed_root.rstrip('/')}/{name}.parquet"
         if wh._fs_exists(path):
             wh.write_snapshot(conform_existing(wh.spark.read.parquet(path), DIMENSIONS[name]), name)
@@ -97,13 +97,13 @@ def run_curation(wh: Warehouse) -> dict[str, DataFrame]:
 
 def run_dimensions(wh: Warehouse, curated: DataFrame) -> dict[str, DataFrame]:
     """Append each dimension's new members; returns the whole dimensions."""
-    dims = {}
-    for name in DIMENSION_ORDER:
-        spec = DIMENSIONS[name]
-        new_rows = new_dimension_rows(curated, spec, wh.read(name))
-        wh.append(new_rows, name)
-        dims[name] = wh.read(name)
-    return dims
+    return {name: extend_dimension(wh, curated, name) for name in DIMENSION_ORDER}
+
+
+def extend_dimension(wh: Warehouse, curated: DataFrame, name: str) -> DataFrame:
+    """Append one dimension's new members and return it whole."""
+    wh.append(new_dimension_rows(curated, DIMENSIONS[name], wh.read(name)), name)
+    return wh.read(name)
 
 
 def build_star_schema(spark: SparkSession, landed_root: str, warehouse_root: str,

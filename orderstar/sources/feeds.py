@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,11 +134,11 @@ def parse_fr(landed: DataFrame) -> DataFrame:
         "tax_amount": lambda c: parse_rounded_decimal(c, 10, 2),
         "order_dt": parse_date,
     }
-    for f in SALES_FIELDS:
+    for f, key in zip(SALES_FIELDS, JSON_KEYS, strict=True):
         if f in parsers:
             value, bad = parsers[f](raw[f])
             typed[f] = value
-            checks.append((f, bad, raw[f]))
+            checks.append((f, bad, _as_written(key, raw[f])))
     return _finish(parsed, typed, checks)
 
 
@@ -162,6 +162,15 @@ def parse_fx(landed: DataFrame) -> DataFrame:
                          bad_field.alias("bad_field"), bad_value.alias("bad_value"))
 
 
+def _as_written(key: str, parsed: Column) -> Column:
+    """A bare number as the record's text has it, any other value as parsed.
+
+    JSON parsers render 1.10 as 1.1 and large numbers with an exponent.
+    """
+    bare = F.regexp_extract("record", rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(bare != "", bare).otherwise(parsed)
+
+
 PARSERS = {"IN": parse_in, "US": parse_us, "FR": parse_fr}
 
 
