@@ -26,6 +26,7 @@ from orderstar.llm.storage import open_store, publish, written
 
 GROUP_TOKENS = 4 << 20
 CACHED_PIECES = 400_000
+NEW_PIECES = 100_000
 MANIFEST = "part int, name string, documents long, tokens long"
 FILE_SCHEMA = pa.schema([("doc_id", pa.int64()), ("offset", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.list_(pa.int32()))])
 
@@ -43,6 +44,8 @@ class PieceEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        # Known pieces that only one batch has held so far, oldest first.
+        self.once: dict[str, None] = {}
         # Each character of a byte-level token stands for one byte.
         self.lengths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, number in self.tokenizer.get_vocab().items():
@@ -71,14 +74,27 @@ class PieceEncoder:
     def _direct(self, texts: list[str]) -> list[bytes]:
         return [np.array(ids, "<u4").tobytes() for ids in self._ids(texts)]
 
+    def _forget(self, seen: set[str]) -> None:
+        """Make room, first among pieces that never came again."""
+        for word in seen & self.once.keys():
+            del self.once[word]
+        if len(self.once) > NEW_PIECES:
+            for word in list(islice(self.once, len(self.once) - NEW_PIECES // 2)):
+                del self.once[word], self.known[word]
+        if len(self.known) > CACHED_PIECES:
+            # Frequent pieces came first.
+            self.known = dict(islice(self.known.items(), CACHED_PIECES // 2))
+            self.once = {word: None for word in self.once if word in self.known}
+
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [t.split(" ") for t in texts]
         # In a run of spaces only the last one belongs to the next word, so such texts are encoded whole.
         whole = [words.count("") > (words[0] == "") for words in cut]
-        if len(self.known) > CACHED_PIECES:
-            # Frequent pieces came first.
-            self.known = dict(islice(self.known.items(), CACHED_PIECES // 2))
-        self._learn(list(set().union(*(words for words, w in zip(cut, whole, strict=True) if not w)) - self.known.keys()))
+        seen = set().union(*(words for words, w in zip(cut, whole, strict=True) if not w))
+        self._forget(seen)
+        new = seen - self.known.keys()
+        self._learn(list(new))
+        self.once.update(dict.fromkeys(new))
         heads = self._direct([text if w else words[0] for text, words, w in zip(texts, cut, whole, strict=True)])
         return [head if w else head + b"".join(map(self.known.__getitem__, islice(words, 1, None)))
                 for head, words, w in zip(heads, cut, whole, strict=True)]
