@@ -73,22 +73,23 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def train_toxicity_model(docs: DataFrame, toxic_ids: DataFrame, prior: float, id_col: str = "doc_id", text_col: str = "text",
                          most_toxic: int = 4000, most_unlabelled: int = 20000, least_toxic: int = 3) -> ToxicityModel:
-    """Fit on at most about ``most_toxic`` confirmed and ``most_unlabelled`` unlabelled documents.
+    """Fit on at most about ``most_toxic`` confirmed and ``most_unlabelled`` unlabelled texts.
 
     ``toxic_ids`` lists the ids of confirmed toxic documents, ``prior`` is the
     share of toxic documents in the corpus.  The draw follows a hash of the text,
-    so repeated runs agree.  Words enter when ``least_toxic`` toxic examples hold
-    them.  Without any example every text scores low.
+    so repeated runs agree.  Copies count as one text and null texts as none, or
+    either could fill the sample.  Words enter when ``least_toxic`` toxic examples
+    hold them.  Without any example every text scores low.
     """
     known = toxic_ids.select(F.col(id_col)).distinct().withColumn("toxic", F.lit(True))
-    marked = docs.select(id_col, F.col(text_col).alias("text"), F.pmod(F.xxhash64(text_col), F.lit(1_000_000)).alias("draw"))
-    toxic = marked.join(known, id_col)
-    n_toxic, n_rest = toxic.count(), docs.count()
+    marked = docs.where(F.col(text_col).isNotNull()).select(id_col, F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash"))
+    toxic, rest = marked.join(known, id_col), marked.withColumn("toxic", F.lit(False))
+    n_toxic, n_rest = (rows.select("hash").distinct().count() for rows in (toxic, rest))
     if not n_toxic:
         return ToxicityModel()
-    rest = marked.withColumn("toxic", F.lit(False))
-    drawn = (toxic.where(F.col("draw") < int(1_000_000 * min(1, most_toxic / n_toxic))).select("toxic", "text")
-             .unionByName(rest.where(F.col("draw") < int(1_000_000 * min(1, most_unlabelled / n_rest))).select("toxic", "text")))
+    draw = F.pmod("hash", F.lit(1_000_000))
+    drawn = (toxic.where(draw < int(1_000_000 * min(1, most_toxic / n_toxic))).select("toxic", "text").distinct()
+             .unionByName(rest.where(draw < int(1_000_000 * min(1, most_unlabelled / n_rest))).select("toxic", "text").distinct()))
     table = drawn.mapInArrow(_words, "toxic boolean, words array<string>").toArrow()
     is_toxic = np.array(table["toxic"], bool)
     lists = table["words"].combine_chunks()
