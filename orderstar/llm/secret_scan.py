@@ -1,8 +1,8 @@
 """Secret scan with corpus-wide ownership frequency.
 
-Patterns find candidates in every text.  How many repositories and owners hold
-the same value tells copied examples from credentials of one owner: candidates
-of the loose kinds are only reported when they belong to few owners.
+Patterns find candidates in every text, and all of them are reported.  How many
+repositories and owners hold the same value tells copied examples from live
+credentials, which few of either hold.
 """
 
 from __future__ import annotations
@@ -21,16 +21,15 @@ class Kind:
     pattern: str
     group: int = 0
     least: int = 1
-    always: bool = True
 
 
 ASSIGNMENT = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 BASE_KINDS = (Kind("assign", ASSIGNMENT, 2, 8), Kind("access", "AKIA[A-Z0-9]+", 0, 16), Kind("hex", "[0-9a-f]{32,}", 0, 32))
 # Formats of issued credentials: private key headers, signed web tokens, and tokens with a vendor's prefix.
 LOOSE_KINDS = (
-    Kind("private_key", "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\\s*[A-Za-z0-9+/=]{16,}", always=False),
-    Kind("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", always=False),
-    Kind("vendor_token", r"\b(?:gh[pousr]_[A-Za-z0-9]{30,}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})", always=False),
+    Kind("private_key", "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\\s*[A-Za-z0-9+/=]{16,}"),
+    Kind("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
+    Kind("vendor_token", r"\b(?:gh[pousr]_[A-Za-z0-9]{30,}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})"),
 )
 
 
@@ -55,14 +54,14 @@ def spans(text: Column, kind: Kind, rank: int) -> Column:
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source", repo_col: str = "doc_id",
-                 kinds: tuple[Kind, ...] = BASE_KINDS + LOOSE_KINDS, few_owners: int = 2) -> DataFrame:
+                 kinds: tuple[Kind, ...] = BASE_KINDS + LOOSE_KINDS, few_owners: int = 2, few_repositories: int = 10) -> DataFrame:
     """One row per document: ``id_col`` and ``spans``, sorted by start and kind.
 
     A span has ``start``, ``end``, ``kind``, ``repositories`` and ``owners`` that
-    hold its value, and ``live``: at most ``few_owners`` owners hold it.  Loose
-    kinds are reported only when live.  Values themselves are not returned.  Null
-    texts have no spans, a null owner counts as one owner, and equal rows count
-    once but are all returned.
+    hold its value, and ``live``: at most ``few_owners`` owners and
+    ``few_repositories`` repositories hold it.  Values themselves are not returned.
+    Null texts have no spans, a null owner counts as one owner, and equal rows
+    count once but are all returned.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col, owner_col, repo_col).alias("row"),
                        F.col(text_col).alias("text"), F.col(owner_col).alias("owner"), F.col(repo_col).alias("repo"))
@@ -75,9 +74,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     held = (found.select("value", "owner", "repo").distinct().groupBy("value", "owner").agg(F.count("*").alias("repositories"))
             .groupBy("value").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners")))
     names = F.array(*[F.lit(k.name) for k in kinds])
-    always = [r for r, k in enumerate(kinds) if k.always]
-    known = (found.join(held, "value").withColumn("live", F.col("owners") <= few_owners)
-             .where(F.col("rank").isin(always) | F.col("live")))
+    known = found.join(held, "value").withColumn("live", (F.col("owners") <= few_owners) & (F.col("repositories") <= few_repositories))
     listed = known.groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
         "start", "rank", "end", F.get(names, F.col("rank")).alias("kind"), "repositories", "owners", "live"))).alias("spans"))
     return (rows.select("id", "row").join(listed, "row", "left")
