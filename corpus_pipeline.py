@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderstar.llm import jobs
 from orderstar.llm.decontaminate import find_leaks, row_key
-from orderstar.llm.language_id import UNDETERMINED, identify_languages, train_language_model
+from orderstar.llm.language_id import UNDETERMINED, has_letter, identify_languages, train_language_model
 from orderstar.llm.mixing import document_hash, document_sizes, mixing_plan, with_copies
 from orderstar.llm.ngram_join import similar_documents
 from orderstar.llm.storage import written
@@ -25,10 +25,15 @@ def _whole(docs: DataFrame):
 
 
 def keep_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told: null texts and texts without a letter."""
+    """Drop null texts and texts without a letter; give documents without a ``lang`` the language found.
+
+    When no document has a label there is nothing to learn from, and ``lang`` stays null.
+    """
     model = train_language_model(docs)
-    found = identify_languages(docs.select(_whole(docs), "text"), model, keep=["whole"])
-    return found.where(F.col("lang_pred") != UNDETERMINED).select("whole.*")
+    if not model.members:
+        return docs.where(has_letter(F.col("text")))
+    found = identify_languages(docs.select(_whole(docs), "text"), model, keep=["whole"]).where(F.col("lang_pred") != UNDETERMINED)
+    return found.select(F.col("whole").withField("lang", F.coalesce("whole.lang", "lang_pred")).alias("whole")).select("whole.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -111,6 +111,11 @@ class LanguageModel:
         return langs.tolist(), 1 / (1 + np.exp(-3 * np.minimum(sure, 10)))
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text holds a character by which its language could be told (the class of ``_LETTER``); null for null."""
+    return text.rlike(r"[\p{L}\p{Nl}\p{No}]")
+
+
 def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.RecordBatch.from_arrays(
