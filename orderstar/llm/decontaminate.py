@@ -68,10 +68,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     Shingles of ``n`` lower-cased words weigh less the more items share them.
     Items of under ``n`` words only match documents of exactly those words.  Null
     and wordless texts match nothing.  Equal rows of ``docs`` give one result.
+    Items are told apart by id and text, so an id may be null or come again.
     """
     folder = new_run_dir(docs.sparkSession, "leaks")
-    items = (_shingled(benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).distinct(), F.col("text"), n, "item")
-             .where("n_words > 0"))
+    given = benchmark.select(row_key(item_col, item_text_col).alias("item"), F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text")).distinct()
+    items = _shingled(given, F.col("text"), n, "item").where("n_words > 0")
     parts = items.select("item", "n_words", F.posexplode("shingles").alias("item_at", "shingle"))
     weights = parts.groupBy("shingle").agg(F.greatest(F.lit(1), F.floor(FULL_WEIGHT / F.count_distinct("item"))).cast("long").alias("weight"))
     parts = written(parts.join(weights, "shingle"), folder, "items")
@@ -112,5 +113,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
               .where(F.col("similarity") >= similarity))
     best = scored.groupBy("row", "item").agg(F.max_by(F.struct("start", "n_words", "similarity"), F.struct("similarity", -F.col("start"))).alias("best"))
     names = rows.select("row", "id").distinct()
-    return names.join(best, "row").select(F.col("id").alias(id_col), F.col("item").alias(item_col), F.col("best.start").alias("word_start"),
-                                          "best.n_words", "best.similarity", "row")
+    return names.join(best.join(given.select("item", "item_id"), "item"), "row").select(
+        F.col("id").alias(id_col), F.col("item_id").alias(item_col), F.col("best.start").alias("word_start"), "best.n_words", "best.similarity", "row")
