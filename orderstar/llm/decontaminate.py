@@ -44,13 +44,14 @@ def small_enough(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
 def fingerprints(shingles: DataFrame, *keys: str) -> DataFrame:
     """The 64-bit SimHash of each group of ``shingle`` and ``weight`` rows.
 
-    Sixteen sums hold four counters of 16 bits each, so groups weigh under 32,768.
+    Each of 32 sums holds two counters, so a group may weigh up to 2**31 - 1, more
+    than the shingles of any text that fits in a row.
     """
-    lanes = F.lit(0x0001000100010001)
+    lanes = F.lit(0x0000000100000001)
     sums = shingles.groupBy(*keys).agg(F.sum("weight").alias("total"), *[
-        F.sum(F.shiftrightunsigned("shingle", k).bitwiseAND(lanes) * F.col("weight")).alias(f"lane_{k}") for k in range(16)])
-    bits = [F.when(F.shiftrightunsigned(f"lane_{k}", 16 * j).bitwiseAND(F.lit(0xFFFF)) * 2 > F.col("total"), F.shiftleft(F.lit(1).cast("long"), k + 16 * j))
-            .otherwise(F.lit(0).cast("long")) for j in range(4) for k in range(16)]
+        F.sum(F.shiftrightunsigned("shingle", k).bitwiseAND(lanes) * F.col("weight")).alias(f"lane_{k}") for k in range(32)])
+    bits = [F.when(F.shiftrightunsigned(f"lane_{k}", 32 * j).bitwiseAND(F.lit(0xFFFFFFFF)) * 2 > F.col("total"), F.shiftleft(F.lit(1).cast("long"), k + 32 * j))
+            .otherwise(F.lit(0).cast("long")) for j in range(2) for k in range(32)]
     blocks = []
     for j in range(BLOCKS):
         own = bits[16 * j]
