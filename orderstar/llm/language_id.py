@@ -123,22 +123,22 @@ def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["lang", "vector"])
 
 
-def train_language_model(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", key: Column | None = None,
+def train_language_model(docs: DataFrame, lang_col: str = "lang", text_col: str = "text",
                          sample: int = 6000, families: dict[str, tuple[str, ...]] | None = None) -> LanguageModel:
-    """Fit the machines on about ``sample`` labelled documents at most, alike many of each language.
+    """Fit the machines on about ``sample`` labelled texts at most, alike many of each language.
 
-    ``key`` orders the documents for the draw (default: a hash of the text), so
-    repeated runs take the same ones.  Rows without a label or letters are left out.
+    The draw follows a hash of the text, so repeated runs take the same ones, and
+    copies with the same label count once.  Rows without a label or letters are left out.
     """
-    known = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
-                        F.pmod(key if key is not None else F.xxhash64(text_col), F.lit(1_000_000)).alias("draw")
+    known = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash")
                         ).where("lang is not null and text rlike '\\\\p{L}'")
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["count"] for r in known.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     if not counts:
         return LanguageModel()
     each = sample / len(counts)
     shares = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, int(min(1.0, each / n) * 1_000_000))])
-    rows = known.where(F.col("draw") < shares[F.col("lang")]).select("lang", "text").mapInArrow(_vectors, "lang string, vector binary").toArrow()
+    drawn = known.where(F.pmod("hash", F.lit(1_000_000)) < shares[F.col("lang")]).select("lang", "text").distinct()
+    rows = drawn.mapInArrow(_vectors, "lang string, vector binary").toArrow()
     if not len(rows):
         return LanguageModel()
     langs = rows["lang"].to_pylist()
