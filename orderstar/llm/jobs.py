@@ -12,9 +12,11 @@ from orderstar.llm.language_id import identify_languages, train_language_model
 from orderstar.llm.mixing import document_sizes, mixing_plan, with_copies
 from orderstar.llm.ngram_join import similar_documents
 from orderstar.llm.quality import judge_quality, language_references
+from orderstar.llm.ranked_search import ranked_search
 from orderstar.llm.repeats import remove_repeats
 from orderstar.llm.secret_scan import BASE_KINDS, scan_secrets
 from orderstar.llm.storage import written
+from orderstar.llm.text_likelihood import text_likelihood, train_pair_model
 from orderstar.llm.token_files import read_token_files, token_checksums, write_token_files
 from orderstar.llm.toxicity import id_remainder, score_toxicity, train_toxicity_model
 from orderstar.llm.warc import read_archives, write_archives
@@ -105,3 +107,17 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that appear in documents, with place and similarity."""
     return find_leaks(_read(spark, folder, "documents"), _read(spark, folder, "benchmark")).drop("row")
+
+
+def log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is to a word-pair model of the documents outside the held-out seventh."""
+    docs = _read(spark, folder, "documents")
+    model = train_pair_model(docs.where(id_remainder("doc_id", 7) != 2))
+    return text_likelihood(docs, model, F.col("doc_id")).select(
+        F.col("kept").alias("doc_id"), (id_remainder("kept", 7) == 2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), k=10)
