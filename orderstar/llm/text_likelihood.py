@@ -230,7 +230,7 @@ def _score(own: CountFilter, head: tuple[np.ndarray, np.ndarray], total: int, pr
             bounds = np.searchsorted(rare_doc[fresh], np.arange(len(rows) + 1)).astype(np.int32)
 
             def summed(values: np.ndarray, of: np.ndarray = doc, n: int = len(rows)) -> np.ndarray:
-                return np.bincount(of, values, n)
+                return np.bincount(of, values, n).astype(np.float64)
             yield pa.RecordBatch.from_arrays(
                 [rows["kept"], rows["row"], pa.array(np.bincount(doc, minlength=len(rows))), pa.array(summed(chance)),
                  pa.array(np.bincount(doc[common], minlength=len(rows))), pa.array(summed(np.log10(head_counts[place[common]] + 1.0), doc[common])),
