@@ -34,8 +34,8 @@ from orderstar.llm.texts import from_bytes, mix, ngram_hashes, to_bytes, word_ha
 from orderstar.session import new_run_dir
 
 HEAD = 4_000_000
-PART_KEYS = 4_000_000
-RUN_TOKENS = 1_000_000
+PART_KEYS = 2_000_000
+RUN_TOKENS = 300_000
 KEY_BITS = 40
 BITS_AN_ENTRY, PROBES = 8, 4
 # White space never occurs in a word, so these marks stand for no word.
@@ -46,14 +46,14 @@ COUNTS = np.r_[0, (LEVELS[:-1] + LEVELS[1:] - 1) / 2]
 PRIOR_WEIGHT = 100.0
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def _runs(batches: Iterator[pa.RecordBatch], most: int = RUN_TOKENS) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Some rows at a time with the hashes of their tokens and where each row's tokens start."""
     for batch in batches:
         first, found, total = 0, [], 0
         for k, text in enumerate(batch["text"]):
             found.append(word_hashes([START, *(text.as_py() or b"").lower().split(), END]))
             total += len(found[-1])
-            if total >= RUN_TOKENS or k == len(batch) - 1:
+            if total >= most or k == len(batch) - 1:
                 sizes = np.array([len(f) for f in found])
                 yield batch.slice(first, k + 1 - first), np.concatenate(found), np.cumsum(sizes) - sizes
                 first, found, total = k + 1, [], 0
@@ -85,7 +85,7 @@ def _places(keys: np.ndarray, level: int | np.ndarray, bits: np.ndarray | np.uin
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` (its hash) and number ``n`` of all words and text ends."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tokens, starts in _runs(batches):
+        for _, tokens, starts in _runs(batches, 4 * RUN_TOKENS):
             words, n = np.unique(tokens[_is_token(tokens, starts)], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
