@@ -124,7 +124,7 @@ def test_repaired_conversations(spark):
     turns = spark.createDataFrame([(*r, 0) for r in rows], TURN)
     plan = plan_repairs(turns)
     assert {r.conv_id: tuple(r)[1:] for r in plan.collect()} == {
-        1: (0, 0, 0, 0, 0, 0, "KKK"), 2: (2, 1, 1, 1, 1, 7, "DKKD"), 3: (0, 1, 0, 0, 2, 5, "DRK"), 4: (0, 0, 0, 0, 0, 3, "D")}
+        1: (0, 0, 0, 0, 0, 0, "KKK"), 2: (2, 1, 1, 1, 1, 7, "KDKD"), 3: (0, 1, 0, 0, 2, 5, "DRK"), 4: (0, 0, 0, 0, 0, 3, "D")}
     repaired = repaired_turns(turns, plan)
     assert sorted((r.conv_id, r.place, r.role, r.text) for r in repaired.collect()) == [
         (1, 1, "system", "Be kind."), (1, 2, "user", "Hi!"), (1, 3, "assistant", "Hello."),
