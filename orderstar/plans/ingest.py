@@ -6,15 +6,19 @@ modification time, rows, status).  A file is skipped when the ledger holds a
 time) or one whose load never finished loads again.  A file holding a
 malformed record loads nothing and is reported instead.
 
-A run writes its rows into a new ``load_id=<n>`` folder first and appends
-ledger entries last.  Readers only trust load ids the ledger lists as
-'LOADED', so a run that stops midway leaves the visible table and the ledger
-as they were, and its retry simply writes again.
+A run writes its rows into a new ``load_id=<n>`` folder first; ledger entries,
+rejected files and quarantined records become visible last, together.  Readers
+trust only load ids that the ledger lists as 'LOADED', so a run that stops
+midway leaves tables and ledger as they were, and its retry simply writes again.
+
+A file delivered again under its name replaces what it said before: of each
+file, only the rows of its newest load count.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable, Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +28,8 @@ from orderstar.operators.broadcast import checked_broadcast
 from orderstar.operators.keys import assign_keys, max_key
 from orderstar.schemas import FEEDS, LEDGER_SCHEMA, RATE_COLUMNS, RATE_TABLE, SALES_FIELDS
 from orderstar.sources.feeds import ParsedFeed, parse_feed, parse_rates
-from orderstar.sources.landing import country_of, unpack_files
+from orderstar.sources.landing import country_of, is_rate_file, raw_files, unpack_files, with_content
+from orderstar.sources.raw_files import scan_files
 from orderstar.warehouse import Warehouse
 
 LOADED = "LOADED"
@@ -73,62 +78,93 @@ def rate_rows(well_formed: DataFrame, extra: tuple = ()) -> DataFrame:
 
 
 class LoadPlan:
-    """What one ingest run of one table will do."""
+    """What one ingest run of one table will do with the pending files, the only ones in ``parsed``."""
 
-    def __init__(self, table_name: str, parsed: ParsedFeed, ledger: DataFrame | None,
-                 key_base: int = 0, rates: bool = False):
+    def __init__(self, table_name: str, parsed: ParsedFeed, pending: DataFrame, key_base: int = 0):
         self.table_name = table_name
-        self.parsed = parsed
-        versions = parsed.files if parsed.files is not None else file_versions(parsed.records)
-        self.pending = pending_files(versions, ledger, table_name)
-        pending_names = checked_broadcast(self.pending.select("file_name"))
-        self.to_load = parsed.well_formed.join(pending_names, "file_name", "left_semi")
-        self.rows = rate_rows(self.to_load) if rates else source_rows(self.to_load, key_base)
-        self.loaded = self.pending.join(parsed.bad_files, "file_name", "left_anti")
-        self.rejected = parsed.bad_files.join(self.pending.select("file_name", "file_modified"), "file_name")
-        self.quarantine = parsed.records.filter(F.col("bad_field").isNotNull()).join(
-            pending_names, "file_name", "left_semi")
+        # Few rows that every part of a load asks for; found once.
+        parsed.bad_files = parsed.bad_files.cache()
+        self.parsed, self.pending = parsed, pending
+        self.rows = rate_rows(parsed.well_formed) if table_name == RATE_TABLE else source_rows(parsed.well_formed, key_base)
+        self.loaded = pending.join(parsed.bad_files, "file_name", "left_anti")
+        self.rejected = parsed.bad_files.join(pending.select("file_name", "file_modified"), "file_name")
+        self.quarantine = parsed.records.filter(F.col("bad_field").isNotNull())
+
+
+def _parse(landed: DataFrame, table_name: str) -> ParsedFeed:
+    country = next((c for c, spec in FEEDS.items() if spec.source_table == table_name), None)
+    return parse_feed(landed, country) if country else parse_rates(landed)
 
 
-def plan_sales_load(landed: DataFrame | ParsedFeed, country: str, ledger: DataFrame | None,
-                    key_base: int = 0) -> LoadPlan:
-    spec = FEEDS[country]
-    parsed = landed if isinstance(landed, ParsedFeed) else parse_feed(landed, country)
-    return LoadPlan(spec.source_table, parsed, ledger, key_base)
+def plan_load(landed: DataFrame, table_name: str, ledger: DataFrame | None, key_base: int = 0) -> LoadPlan:
+    """Plan a table's load from its landed records.
+
+    File names and times alone tell which files are pending; only those are parsed.
+    """
+    pending = pending_files(file_versions(landed), ledger, table_name).cache()
+    own = landed.join(checked_broadcast(pending.select("file_name")), "file_name", "left_semi")
+    return LoadPlan(table_name, _parse(own, table_name), pending, key_base)
+
 
+def plan_sales_load(landed: DataFrame, country: str, ledger: DataFrame | None, key_base: int = 0) -> LoadPlan:
+    return plan_load(landed, FEEDS[country].source_table, ledger, key_base)
 
-def plan_rate_load(landed: DataFrame | ParsedFeed, ledger: DataFrame | None) -> LoadPlan:
-    parsed = landed if isinstance(landed, ParsedFeed) else parse_rates(landed)
-    return LoadPlan(RATE_TABLE, parsed, ledger, rates=True)
 
+def plan_rate_load(landed: DataFrame, ledger: DataFrame | None) -> LoadPlan:
+    return plan_load(landed, RATE_TABLE, ledger)
 
-def unpacked_feed(unpacked: DataFrame, country: str) -> ParsedFeed:
-    """Parse what ``unpack_files`` read, counting unreadable files among the bad ones."""
+
+def unpacked_feed(unpacked: DataFrame, table_name: str) -> ParsedFeed:
+    """Parse what was read from raw files, counting unreadable files among the bad ones."""
     files = unpacked.where("file_row = 0")
-    parsed = parse_feed(unpacked.where("file_row > 0").drop("record_count", "unreadable"), country)
+    parsed = _parse(unpacked.where("file_row > 0").drop("record_count", "unreadable"), table_name)
     unreadable = files.where("unreadable").select("file_name", F.lit(0).cast("bigint").alias("bad_records"),
                                                   F.lit(None).cast("bigint").alias("first_bad_row"))
-    return ParsedFeed(parsed.records, parsed.bad_files.unionByName(unreadable),
-                      files.select("file_name", "file_modified", "record_count"))
+    return ParsedFeed(parsed.records, parsed.bad_files.unionByName(unreadable))
+
+
+def _load_raw(wh: Warehouse, files: DataFrame, table_name: str, read: Callable[[DataFrame], DataFrame],
+              load_time: _dt.datetime) -> DataFrame:
+    """Read the pending ones of one table's raw files and load them; the rows written.
+
+    What the files hold is written once, to a folder of this run, so that no later
+    step reads a raw file again.
+    """
+    ledger, load_id = wh.read("load_ledger"), next_load_id(wh)
+    listed = files.select("file_name", "file_modified", F.lit(0).cast("bigint").alias("record_count"))
+    unpacked = wh.write_snapshot(read(files.join(pending_files(listed, ledger, table_name), "file_name", "left_semi")),
+                                 f"unpacked/{table_name}/{load_id}")
+    base = 0 if table_name == RATE_TABLE else max_key(committed_rows(wh, table_name), "sales_order_key")
+    found = unpacked.where("file_row = 0").select("file_name", "file_modified", "record_count")
+    return run_load(wh, LoadPlan(table_name, unpacked_feed(unpacked, table_name), found, base), load_id, load_time)
 
 
 def load_landing_files(wh: Warehouse, files: DataFrame, load_time: _dt.datetime) -> dict[str, DataFrame]:
-    """Load the pending order files among ``files`` into the source tables; rows written per country.
+    """Load the pending order files among ``files`` (with their bytes) into the source tables; rows written per country."""
+    return {country: _load_raw(wh, files.where(country_of(F.col("file_name")) == country), spec.source_table,
+                               lambda own, country=country: unpack_files(own, country), load_time)
+            for country, spec in FEEDS.items()}
 
-    Only pending files are unpacked.  What they hold is written once, to a folder
-    of this run, so that no later step reads a raw file again.
+
+def load_landing_folder(wh: Warehouse, root: str, load_time: _dt.datetime,
+                        tables: Collection[str] = (*[spec.source_table for spec in FEEDS.values()], RATE_TABLE)) -> dict[str, DataFrame]:
+    """Load the pending files of a landing folder: orders below ``sales/``, exchange rates elsewhere; rows written per table.
+
+    Plain files of any size are read in pieces.  Compressed ones cannot be split
+    and are unpacked one to a task; rate files come plain.
     """
+    files, name = raw_files(wh.spark, root), F.col("file_name")
+    packed = name.endswith(".gz")
+
+    def read(own: DataFrame, country: str | None) -> DataFrame:
+        plain = scan_files(own.where(~packed), country)
+        return plain.unionByName(unpack_files(with_content(own.where(packed)), country)) if country in ("IN", "FR") else plain
+
     written = {}
-    for country, spec in FEEDS.items():
-        own = files.where(country_of(F.col("file_name")) == country)
-        listed = own.select("file_name", "file_modified", F.lit(0).cast("bigint").alias("record_count"))
-        pending = pending_files(listed, wh.read("load_ledger"), spec.source_table)
-        load_id = next_load_id(wh)
-        unpacked = wh.write_snapshot(unpack_files(own.join(pending, "file_name", "left_semi"), country),
-                                     f"unpacked/{spec.source_table}/{load_id}")
-        base = max_key(read_source(wh, spec.source_table), "sales_order_key")
-        plan = LoadPlan(spec.source_table, unpacked_feed(unpacked, country), wh.read("load_ledger"), base)
-        written[country] = run_load(wh, plan, load_id, load_time)
+    for table_name in tables:
+        country = next((c for c, spec in FEEDS.items() if spec.source_table == table_name), None)
+        own = files.where(country_of(name) == country if country else is_rate_file(name))
+        written[table_name] = _load_raw(wh, own, table_name, lambda pending, country=country: read(pending, country), load_time)
     return written
 
 
@@ -137,7 +173,7 @@ def landing_load_report(files: DataFrame) -> DataFrame:
     reports = []
     for country in FEEDS:
         unpacked = unpack_files(files, country).checkpoint()
-        malformed = unpacked_feed(unpacked, country).bad_files.where("bad_records > 0").select("file_name", F.lit(True).alias("malformed"))
+        malformed = unpacked_feed(unpacked, FEEDS[country].source_table).bad_files.where("bad_records > 0").select("file_name", F.lit(True).alias("malformed"))
         reason = F.when(F.col("unreadable"), "unreadable").when(F.col("malformed"), "malformed")
         reports.append(unpacked.where("file_row = 0").join(malformed, "file_name", "left").select(
             "file_name", F.lit(country).alias("country"), "file_modified",
@@ -157,13 +193,23 @@ def committed_loads(ledger: DataFrame | None, table_name: str) -> list[int]:
     return sorted(r[0] for r in rows)
 
 
-def read_source(wh: Warehouse, table_name: str) -> DataFrame | None:
-    """The committed rows of a source table; uncommitted load folders stay invisible."""
-    if not wh.exists(table_name):
+def committed_rows(wh: Warehouse, table_name: str) -> DataFrame | None:
+    """All rows that finished loads wrote to a source table, with their ``load_id``."""
+    if not wh._fs_exists(wh.path(table_name)):
         return None
     loads = committed_loads(wh.read("load_ledger"), table_name)
-    df = wh.spark.read.parquet(wh.path(table_name))
-    return df.filter(F.col("load_id").isin(loads)).drop("load_id")
+    return wh.spark.read.parquet(wh.path(table_name)).filter(F.col("load_id").isin(loads))
+
+
+def read_source(wh: Warehouse, table_name: str) -> DataFrame | None:
+    """A source table as it stands: of every file, the rows that its newest version's last load wrote."""
+    rows = committed_rows(wh, table_name)
+    if rows is None:
+        return None
+    newest = (wh.read("load_ledger").filter((F.col("table_name") == table_name) & (F.col("status") == LOADED))
+              .groupBy(F.col("file_name").alias("stg_file_name"))
+              .agg(F.max_by("load_id", F.struct("file_modified", "load_id")).alias("load_id")))
+    return rows.join(checked_broadcast(newest), ["stg_file_name", "load_id"], "left_semi").select(*[c for c in rows.columns if c != "load_id"])
 
 
 def ledger_entries(loaded: DataFrame, table_name: str, load_id: int, entry_base: int,
@@ -180,7 +226,7 @@ def ledger_entries(loaded: DataFrame, table_name: str, load_id: int, entry_base:
 
 
 def next_load_id(wh: Warehouse) -> int:
-    return max_key(wh.read("load_ledger"), "load_id") + 1
+    return max([max_key(wh.read("load_ledger"), "load_id"), *wh.committed()]) + 1
 
 
 def run_load(wh: Warehouse, plan: LoadPlan, load_id: int, load_time: _dt.datetime) -> DataFrame:
@@ -191,20 +237,15 @@ def run_load(wh: Warehouse, plan: LoadPlan, load_id: int, load_time: _dt.datetim
     """
     target = f"{wh.path(plan.table_name)}/load_id={load_id}"
     plan.rows.write.mode("overwrite").parquet(target)
-    written = wh.spark.read.parquet(target)
-    entries = ledger_entries(plan.loaded, plan.table_name, load_id,
-                             max_key(wh.read("load_ledger"), "entry_id"), load_time)
-    wh.append(entries, "load_ledger")
+    entries = ledger_entries(plan.loaded, plan.table_name, load_id, max_key(wh.read("load_ledger"), "entry_id"), load_time)
     rejected = plan.rejected.select(F.lit(plan.table_name).alias("table_name"), "file_name", "file_modified",
                                     "bad_records", "first_bad_row", F.lit(load_id).cast("bigint").alias("load_id"))
     version, reported = ["table_name", "file_name", "file_modified"], wh.read("rejected_files")
     if reported is not None:
         rejected = rejected.join(reported, version, "left_anti")
-    rejected = rejected.checkpoint()
     bad_records = plan.quarantine.join(rejected, ["file_name", "file_modified"], "left_semi")
-    wh.append(quarantine_rows(bad_records, plan.table_name), "quarantine")
-    wh.append(rejected, "rejected_files")
-    return written
+    wh.add_load(load_id, {"load_ledger": entries, "quarantine": quarantine_rows(bad_records, plan.table_name), "rejected_files": rejected})
+    return wh.spark.read.parquet(target)
 
 
 def quarantine_rows(bad_records: DataFrame, table_name: str) -> DataFrame:
@@ -215,21 +256,19 @@ def quarantine_rows(bad_records: DataFrame, table_name: str) -> DataFrame:
 
 def seed_ledger(wh: Warehouse, ledger: DataFrame) -> None:
     """Start the warehouse ledger from an earlier ledger's entries."""
-    wh.write_snapshot(ledger.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields]),
-                      "load_ledger")
+    wh.add_load(0, {"load_ledger": ledger.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields])})
 
 
-def restore_earlier_loads(wh: Warehouse, parsed: ParsedFeed, table_name: str) -> None:
+def restore_earlier_loads(wh: Warehouse, landed: DataFrame, table_name: str) -> None:
     """Rebuild the source rows (orders or rates) of files the seeded ledger lists as loaded.
 
     Each file's rows go to the load folder of the ledger entry that loaded
     it, so the restored table is exactly what those loads appended.
     """
-    ledger = wh.read("load_ledger")
-    versions = file_versions(parsed.records)
-    loaded = (ledger.filter((F.col("table_name") == table_name) & (F.col("status") == LOADED))
-              .join(versions, ["file_name", "file_modified"], "left_semi")
-              .groupBy("file_name").agg(F.max("load_id").alias("load_id")))
-    joined = parsed.well_formed.join(checked_broadcast(loaded), "file_name")
-    rows = rate_rows(joined, ("load_id",)) if table_name == RATE_TABLE else source_rows(joined, 0, ("load_id",))
+    loaded = checked_broadcast(
+        wh.read("load_ledger").filter((F.col("table_name") == table_name) & (F.col("status") == LOADED))
+        .join(file_versions(landed), ["file_name", "file_modified"], "left_semi")
+        .groupBy("file_name").agg(F.max("load_id").alias("load_id")))
+    restored = _parse(landed.join(loaded, "file_name", "left_semi"), table_name).well_formed.join(loaded, "file_name")
+    rows = rate_rows(restored, ("load_id",)) if table_name == RATE_TABLE else source_rows(restored, 0, ("load_id",))
     rows.write.mode("overwrite").partitionBy("load_id").parquet(wh.path(table_name))

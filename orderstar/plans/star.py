@@ -22,7 +22,7 @@ from orderstar.plans.curate import curate, daily_rates, union_feeds
 from orderstar.plans.dimensions import DIMENSIONS, conform_existing, new_dimension_rows
 from orderstar.plans.fact import LOOKUPS, check_star_keys, sales_fact
 from orderstar.schemas import FEEDS, RATE_TABLE
-from orderstar.sources.feeds import parse_feed, parse_rates, read_table
+from orderstar.sources.feeds import read_table
 from orderstar.warehouse import Warehouse
 
 DIMENSION_ORDER = ["region_dim", "product_dim", "promo_code_dim", "customer_dim",
@@ -30,14 +30,10 @@ DIMENSION_ORDER = ["region_dim", "product_dim", "promo_code_dim", "customer_dim"
 SEEDED_DIMENSIONS = ("product_dim", "customer_dim")
 
 
-def parse_landed(spark: SparkSession, landed_root: str) -> dict:
-    """Parsed records of the three feeds (by country) and of the rate files."""
-    parsed = {c: parse_feed(read_table(spark, landed_root, s.landed_table), c) for c, s in FEEDS.items()}
-    parsed[RATE_TABLE] = parse_rates(read_table(spark, landed_root, "fx_rates"))
-    # One build reads the parsed records many times.
-    for feed in parsed.values():
-        feed.records.persist()
-    return parsed
+def landed_tables(spark: SparkSession, landed_root: str) -> dict[str, DataFrame]:
+    """The landed records of every source table: three order feeds and the rate files."""
+    tables = {spec.source_table: read_table(spark, landed_root, spec.landed_table) for spec in FEEDS.values()}
+    return {**tables, RATE_TABLE: read_table(spark, landed_root, "fx_rates")}
 
 
 def seed_dimensions(wh: Warehouse, landed_root: str, names: tuple = SEEDED_DIMENSIONS) -> None:
@@ -48,7 +44,7 @@ def seed_dimensions(wh: Warehouse, landed_root: str, names: tuple = SEEDED_DIMEN
             wh.write_snapshot(conform_existing(wh.spark.read.parquet(path), DIMENSIONS[name]), name)
 
 
-def bootstrap(wh: Warehouse, landed_root: str, parsed: dict | None = None) -> None:
+def bootstrap(wh: Warehouse, landed_root: str, landed: dict[str, DataFrame]) -> None:
     """Seed a new warehouse from the earlier ledger, dimensions and loads.
 
     A marker is written when everything is in place.  Without it, a stopped
@@ -58,27 +54,23 @@ def bootstrap(wh: Warehouse, landed_root: str, parsed: dict | None = None) -> No
     marker = wh.path("seeded")
     if wh._fs_exists(f"{marker}/_SUCCESS"):
         return
-    parsed = parsed or parse_landed(spark, landed_root)
     ledger_path = f"{landed_root.rstrip('/')}/load_ledger.parquet"
     if wh._fs_exists(ledger_path):
         ingest.seed_ledger(wh, spark.read.parquet(ledger_path))
     seed_dimensions(wh, landed_root)
     if wh._fs_exists(ledger_path):
-        for country, spec in FEEDS.items():
-            ingest.restore_earlier_loads(wh, parsed[country], spec.source_table)
-        ingest.restore_earlier_loads(wh, parsed[RATE_TABLE], RATE_TABLE)
+        for table_name, records in landed.items():
+            ingest.restore_earlier_loads(wh, records, table_name)
     spark.range(1).write.mode("overwrite").parquet(marker)
 
 
-def run_ingest(wh: Warehouse, parsed: dict, load_time: _dt.datetime) -> dict[str, DataFrame]:
-    """Load every pending file of the four landed tables; returns rows written per table."""
+def run_ingest(wh: Warehouse, landed: dict[str, DataFrame], load_time: _dt.datetime) -> dict[str, DataFrame]:
+    """Load every pending file of the landed tables; returns rows written per table."""
     written = {}
-    for country, spec in FEEDS.items():
-        base = max_key(ingest.read_source(wh, spec.source_table), "sales_order_key")
-        plan = ingest.plan_sales_load(parsed[country], country, wh.read("load_ledger"), base)
-        written[spec.source_table] = ingest.run_load(wh, plan, ingest.next_load_id(wh), load_time)
-    plan = ingest.plan_rate_load(parsed[RATE_TABLE], wh.read("load_ledger"))
-    written[RATE_TABLE] = ingest.run_load(wh, plan, ingest.next_load_id(wh), load_time)
+    for table_name, records in landed.items():
+        base = 0 if table_name == RATE_TABLE else max_key(ingest.committed_rows(wh, table_name), "sales_order_key")
+        plan = ingest.plan_load(records, table_name, wh.read("load_ledger"), base)
+        written[table_name] = ingest.run_load(wh, plan, ingest.next_load_id(wh), load_time)
     return written
 
 
@@ -114,9 +106,9 @@ def build_star_schema(spark: SparkSession, landed_root: str, warehouse_root: str
     """
     load_time = load_time or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     wh = Warehouse(spark, warehouse_root)
-    parsed = parse_landed(spark, landed_root)
-    bootstrap(wh, landed_root, parsed)
-    return finish_star(wh, run_ingest(wh, parsed, load_time), checks)
+    landed = landed_tables(spark, landed_root)
+    bootstrap(wh, landed_root, landed)
+    return finish_star(wh, run_ingest(wh, landed, load_time), checks)
 
 
 def landing_to_star(spark: SparkSession, files: DataFrame, landed_root: str, warehouse_root: str,

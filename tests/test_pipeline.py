@@ -66,7 +66,6 @@ def test_ingest_skips_loaded_and_hides_interrupted_runs(spark, sf0001):
     assert keys == n
     again = ingest.plan_sales_load(landed, "IN", wh.read("load_ledger"))
     assert again.rows.count() == 0
-    rejected = plan.parsed.bad_files.join(plan.pending, "file_name", "left_semi").count()
     assert written.join(plan.parsed.bad_files, written["stg_file_name"] == plan.parsed.bad_files["file_name"],
                         "left_semi").count() == 0
-    assert rejected >= 0
+    assert wh.read("rejected_files").count() == plan.rejected.count()
