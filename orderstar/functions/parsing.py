@@ -75,6 +75,6 @@ def first_failure(checks: list[tuple[str, Column, Column]]) -> tuple[Column, Col
 
     ``checks`` holds ``(field_name, bad, raw_text)`` triples.
     """
-    name = F.coalesce(*[F.when(bad, F.lit(n)) for n, bad, _ in checks])
-    raw = F.coalesce(*[F.when(bad, r.cast("string")) for _, bad, r in checks])
-    return name, raw
+    # One expression for both, so that every check is made and compiled once.
+    failure = F.coalesce(*[F.when(bad, F.struct(F.lit(n).alias("name"), r.cast("string").alias("raw"))) for n, bad, r in checks])
+    return failure["name"], failure["raw"]

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderstar.functions.money import default_rate, to_usd
@@ -41,9 +41,28 @@ def daily_rates(rates: ParsedFeed | DataFrame) -> DataFrame:
             .select("exchange_date", *[F.col("r").getField(c).alias(c) for c in RATE_COLUMNS]))
 
 
-def source_records(feed: ParsedFeed) -> DataFrame:
-    """Well-formed records in the source-table shape, keyed by their record id."""
-    return feed.well_formed.select(
+def _sold() -> Column:
+    return (F.col("payment_status") == PAID) & (F.col("shipping_status") == DELIVERED)
+
+
+def counting_days(feed: ParsedFeed) -> DataFrame:
+    """The file and order date of all records that curation keeps, from one summary row per file and date.
+
+    The summary tells both which files hold a malformed record and which of the
+    others brought a date's newest paid and delivered orders.
+    """
+    days = feed.records.groupBy("file_name", "order_dt").agg(
+        F.max("file_modified").alias("file_modified"), F.count_if(_sold()).alias("sold"), F.count("bad_field").alias("bad"))
+    sound = days.withColumn("bad", F.sum("bad").over(Window.partitionBy("file_name"))).filter("bad = 0 AND sold > 0")
+    newest = F.max("file_modified").over(Window.partitionBy("order_dt"))
+    return sound.withColumn("newest", newest).filter("file_modified = newest").select("file_name", "order_dt")
+
+
+def counting_records(feed: ParsedFeed, days: DataFrame) -> DataFrame:
+    """Paid and delivered records of ``counting_days`` in the source-table shape, keyed by their record id."""
+    sold = feed.records.filter(_sold())
+    kept = sold.join(days, (sold["file_name"] == days["file_name"]) & sold["order_dt"].eqNullSafe(days["order_dt"]), "left_semi")
+    return kept.select(
         (F.col("_rid") + 1).alias("sales_order_key"), *SALES_FIELDS,
         F.col("file_name").alias("stg_file_name"),
         F.col("file_row").alias("stg_row_number"),
@@ -57,13 +76,12 @@ def curate(source: DataFrame, rates: DataFrame, spec: FeedSpec,
     ``keys=('order_dt',)`` ranks deliveries per order date; ``('order_id',)``
     ranks per order.  ``default=None`` leaves the rate NULL instead of 1.
     """
-    paid = source.filter((F.col("payment_status") == PAID)
-                         & (F.col("shipping_status") == DELIVERED))
-    newest = latest_delivery(paid, keys, "stg_last_modified")
-    day_rate = checked_broadcast(
-        rates.select(F.col("exchange_date"), F.col(spec.rate_column).alias("_rate")))
-    # checked_broadcast caches the projection; the daily table itself is
-    # cached by the caller, so each country only re-reads it from memory.
+    return in_dollars(latest_delivery(source.filter(_sold()), keys, "stg_last_modified"), rates, spec, default)
+
+
+def in_dollars(newest: DataFrame, rates: DataFrame, spec: FeedSpec, default: Decimal | None = Decimal(1)) -> DataFrame:
+    """Curated rows of the source records that count, with amounts at their date's rate."""
+    day_rate = rates.select(F.col("exchange_date"), F.col(spec.rate_column).alias("_rate"))
     joined = newest.join(day_rate, newest["order_dt"] == day_rate["exchange_date"], "left")
     rate = default_rate(F.col("_rate"), default)
     cols = {
@@ -109,21 +127,23 @@ def union_feeds(*frames: DataFrame, distinct: bool = False) -> DataFrame:
 # ---------------------------------------------------------------- entry points
 
 def load_daily_rates(spark: SparkSession, root: str) -> DataFrame:
-    return daily_rates(load_rates(spark, root)).cache()
+    return checked_broadcast(daily_rates(load_rates(spark, root)))
 
 
-def curate_country(spark: SparkSession, root: str, country: str,
-                   rates: DataFrame | None = None) -> DataFrame:
+def curate_country(spark: SparkSession, root: str, country: str) -> DataFrame:
     """Curated rows of one country straight from its landed table."""
-    spec = FEEDS[country]
-    rates = rates if rates is not None else load_daily_rates(spark, root)
-    return curate(source_records(load_feed(spark, root, country)), rates, spec)
+    return curated_sales(spark, root, (country,))
 
 
-def curated_sales(spark: SparkSession, root: str) -> DataFrame:
-    """The union of the three curated snapshots, from the landed tables."""
-    rates = load_daily_rates(spark, root)
-    return union_feeds(*[curate_country(spark, root, c, rates) for c in FEEDS])
+def curated_sales(spark: SparkSession, root: str, countries: tuple[str, ...] = tuple(FEEDS)) -> DataFrame:
+    """The union of the countries' curated snapshots, from the landed tables.
+
+    Each feed is read twice: for one summary of all feeds, and for the records.
+    """
+    feeds, rates = {c: load_feed(spark, root, c) for c in countries}, load_daily_rates(spark, root)
+    days = checked_broadcast(union_feeds(*[counting_days(feed).withColumn("country", F.lit(c)) for c, feed in feeds.items()]))
+    return union_feeds(*[in_dollars(counting_records(feed, days.filter(F.col("country") == c)), rates, FEEDS[c])
+                         for c, feed in feeds.items()])
 
 
 def sales(curated: DataFrame) -> DataFrame:

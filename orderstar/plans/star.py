@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderstar.operators.broadcast import checked_broadcast
 from orderstar.operators.keys import max_key
 from orderstar.plans import ingest
 from orderstar.plans.curate import curate, daily_rates, union_feeds
@@ -79,7 +80,7 @@ def run_curation(wh: Warehouse) -> dict[str, DataFrame]:
     rate_source = ingest.read_source(wh, RATE_TABLE)
     rates = daily_rates(rate_source.withColumnsRenamed(
         {"stg_file_name": "file_name", "stg_last_modified": "file_modified"}))
-    rates = rates.cache()
+    rates = checked_broadcast(rates)
     out = {}
     for spec in FEEDS.values():
         source = ingest.read_source(wh, spec.source_table)
