@@ -22,6 +22,11 @@ def word_count(text: Column) -> Column:
     return F.when(F.length(inner) > 0, F.size(F.split(inner, WORD_BREAKS))).otherwise(0).cast("long")
 
 
+def unit_interval(value: Column) -> Column:
+    """A 64-bit hash as a number from 0 to 1, so that any share of all rows can be drawn, however small."""
+    return value.cast("double") / 2.0**64 + 0.5
+
+
 def ngram_hashes(hashes: Column, n: int) -> Column:
     """A hash per window of n word hashes; fewer words are one window, none are none."""
     def windows(own: Column) -> Column:

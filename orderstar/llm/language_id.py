@@ -8,17 +8,19 @@ documents and applied to every whole text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from orderstar.llm.columns import unit_interval
+
 FEATURES = 4096
 UNDETERMINED = "und"
 # Languages of one family; a language that is not listed is a family of its own.
@@ -27,7 +29,6 @@ FAMILIES = {
     "romance": ("fr", "es", "it", "pt", "ro", "ca"),
     "slavic": ("ru", "uk", "pl", "cs", "sk", "bg", "sr", "hr"),
 }
-_LETTER = re.compile(r"[^\W\d_]")
 _ONLY_LETTERS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 
 
@@ -112,8 +113,8 @@ class LanguageModel:
 
 
 def has_letter(text: Column) -> Column:
-    """Whether a text holds a character by which its language could be told (the class of ``_LETTER``); null for null."""
-    return text.rlike(r"[\p{L}\p{Nl}\p{No}]")
+    """Whether a text holds a letter, of any script; null for null."""
+    return text.rlike(r"\p{L}")
 
 
 def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,8 +137,8 @@ def train_language_model(docs: DataFrame, lang_col: str = "lang", text_col: str
     if not counts:
         return LanguageModel()
     each = sample / len(counts)
-    shares = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, int(min(1.0, each / n) * 1_000_000))])
-    drawn = known.where(F.pmod("hash", F.lit(1_000_000)) < shares[F.col("lang")]).select("lang", "text").distinct()
+    shares = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, each / n)])
+    drawn = known.where(unit_interval(F.col("hash")) <= shares[F.col("lang")]).select("lang", "text").distinct()
     rows = drawn.mapInArrow(_vectors, "lang string, vector binary").toArrow()
     if not len(rows):
         return LanguageModel()
@@ -149,13 +150,13 @@ def train_language_model(docs: DataFrame, lang_col: str = "lang", text_col: str
     return LanguageModel.train(x, langs, families)
 
 
-def _label(model, rows: int = 256):
+def _label(model, inside: list[str], rows: int = 256):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), rows):
                 part = batch.slice(start, rows)
-                given = part.column("text").to_pylist()
-                has = [k for k, t in enumerate(given) if t and _LETTER.search(t)]
+                given = (pc.struct_field(part.column("row"), inside) if inside else part.column("text")).to_pylist()
+                has = [k for k, t in enumerate(given) if t and any(map(str.isalpha, t))]
                 langs, scores = [UNDETERMINED] * len(given), np.zeros(len(given))
                 if has:
                     found, sure = model.value.predict(np.stack([features(given[k]) for k in has]))
@@ -172,9 +173,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
     Null texts and texts without a letter get ``und`` and score 0.  Only the text
     is looked at, all of it.  A kept column named like a result is replaced.
+    ``text_col`` may be a field of a kept column; a kept text is sent only once.
     """
     keep = [c for c in (docs.columns if keep is None else keep) if c not in ("lang_pred", "score")]
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.col(text_col).alias("text"))
+    inside = text_col.split(".") if text_col.split(".")[0] in keep else []
+    text = [] if inside else [F.col(text_col).alias("text")]
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), *text)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = StructType([rows.schema["row"], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return rows.mapInArrow(_label(shared), schema).select("row.*", "lang_pred", "score")
+    return rows.mapInArrow(_label(shared, inside), schema).select("row.*", "lang_pred", "score")

@@ -32,6 +32,7 @@ from orderstar.session import new_run_dir
 
 TOKEN_BYTES = 6
 CHUNK_TOKENS = 1_000_000
+PART_TOKENS = 1_000_000
 MOST_FREQUENT_TOKENS = 1 << 20
 STAR_PASSES = 5
 SKETCH_LONGS = 8
@@ -141,9 +142,8 @@ def _gather(percent: int):
     return run
 
 
-def shared_token_sets(docs: DataFrame, text_col: str, n: int, percent: int) -> DataFrame:
-    """``set_id``, ``size`` and shared ``tokens`` of each set that can have a partner."""
-    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def shared_token_sets(docs: DataFrame, text_col: str, n: int, percent: int, parts: int) -> DataFrame:
+    """``set_id``, ``size`` and shared ``tokens`` of each set that can have a partner, found in ``parts`` parts of the tokens."""
     schema = f"{texts.PACKED}, kind int"
     packed = docs.select(text_col).mapInArrow(_pack_sets(n, parts), schema)
     settled = packed.groupBy("part").applyInArrow(_settle(parts), schema)
@@ -295,7 +295,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     folder = new_run_dir(docs.sparkSession, "ngram-join")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     members = written(docs.mapInArrow(_describe(n), "id long, n_shingles long, set_id long"), folder, "members")
-    sets = written(shared_token_sets(docs, "text", n, percent), folder, "sets")
+    parts = 1 + (members.agg(F.sum("n_shingles")).first()[0] or 0) // PART_TOKENS
+    sets = written(shared_token_sets(docs, "text", n, percent, parts), folder, "sets")
     groups = connected_components(similar_sets(sets, folder, percent), folder)
     placed = (members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))

@@ -20,8 +20,8 @@ def written(df: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a shared folder and the folder's path in it."""
-    return fs.FileSystem.from_uri(uri)
+    """The file system of a shared folder and the folder's path in it; Hadoop's ``s3a`` is plain S3 here."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1) if uri.startswith("s3a://") else uri)
 
 
 def publish(store: fs.FileSystem, draft: str, final: str) -> None:

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderstar.llm.columns import unit_interval
+
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -87,9 +89,9 @@ def train_toxicity_model(docs: DataFrame, toxic_ids: DataFrame, prior: float, id
     n_toxic, n_rest = (rows.select("hash").distinct().count() for rows in (toxic, rest))
     if not n_toxic:
         return ToxicityModel()
-    draw = F.pmod("hash", F.lit(1_000_000))
-    drawn = (toxic.where(draw < int(1_000_000 * min(1, most_toxic / n_toxic))).select("toxic", "text").distinct()
-             .unionByName(rest.where(draw < int(1_000_000 * min(1, most_unlabelled / n_rest))).select("toxic", "text").distinct()))
+    draw = unit_interval(F.col("hash"))
+    drawn = (toxic.where(draw <= most_toxic / n_toxic).select("toxic", "text").distinct()
+             .unionByName(rest.where(draw <= most_unlabelled / n_rest).select("toxic", "text").distinct()))
     table = drawn.mapInArrow(_words, "toxic boolean, words array<string>").toArrow()
     is_toxic = np.array(table["toxic"], bool)
     lists = table["words"].combine_chunks()

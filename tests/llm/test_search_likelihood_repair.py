@@ -142,3 +142,17 @@ def test_jobs_return_a_row_for_every_document_and_item(spark, sf0001):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
     best = jobs.best_documents(spark, sf0001).where("rank = 1")
     assert best.count() == items.count()
+
+
+def test_any_share_of_hashes_can_be_drawn(spark):
+    from orderstar.llm.columns import unit_interval
+    hashes = spark.createDataFrame([(-(1 << 63),), (-(1 << 63) + (1 << 30),), (0,), ((1 << 63) - 1,)], "hash long")
+    shares = [r[0] for r in hashes.select(unit_interval(F.col("hash"))).collect()]
+    assert shares[0] == 0 < shares[1] < 1e-9 and shares[2:] == [0.5, 1.0]
+
+
+def test_signs_that_are_no_letters_have_no_language(spark):
+    from orderstar.llm.language_id import LanguageModel, features, identify_languages
+    model = LanguageModel.train(np.stack([features(t) for t in ("the cat", "le chat")]), ["en", "fr"])
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(["½ ²", "①", "Ⅷ", "7_", None, "a1"])], "doc_id long, text string")
+    assert [r.lang_pred == "und" for r in identify_languages(docs, model).orderBy("doc_id").collect()] == [True] * 5 + [False]
