@@ -32,7 +32,7 @@ def keep_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     model = train_language_model(docs)
     if not model.members:
         return docs.where(has_letter(F.col("text")))
-    found = identify_languages(docs.select(_whole(docs), "text"), model, keep=["whole"]).where(F.col("lang_pred") != UNDETERMINED)
+    found = identify_languages(docs.select(_whole(docs)), model, text_col="whole.text", keep=["whole"]).where(F.col("lang_pred") != UNDETERMINED)
     return found.select(F.col("whole").withField("lang", F.coalesce("whole.lang", "lang_pred")).alias("whole")).select("whole.*")
 
 
