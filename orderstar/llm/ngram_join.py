@@ -31,7 +31,7 @@ from orderstar.llm.storage import written
 from orderstar.session import new_run_dir
 
 TOKEN_BYTES = 6
-CHUNK_TOKENS = 1_000_000
+CHUNK_TOKENS = 500_000
 PART_TOKENS = 1_000_000
 MOST_FREQUENT_TOKENS = 1 << 20
 STAR_PASSES = 5
@@ -58,11 +58,14 @@ def set_id(tokens: np.ndarray) -> int:
 def _describe(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [token_set(t, n) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([set_id(s) if len(s) else None for s in sets], pa.int64())],
-                ["id", "n_shingles", "set_id"])
+            sizes, ids = [], []
+            for text in batch.column(1):
+                # One text and its set at a time, because a batch of them is large.
+                tokens = token_set(text.as_py(), n)
+                sizes.append(len(tokens))
+                ids.append(set_id(tokens) if len(tokens) else None)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())],
+                                             ["id", "n_shingles", "set_id"])
     return run
 
 
