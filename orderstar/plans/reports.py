@@ -244,7 +244,8 @@ def tax_rate_by_country_month(sales: DataFrame) -> DataFrame:
 
 def promo_discount_depth(sales: DataFrame) -> DataFrame:
     """Mean discount per code: 1 - amount charged / (quantity x unit price)."""
-    listed = F.col("order_quantity") * F.col("local_unit_price")
+    # As decimals, because two large whole numbers outgrow 64 bits.
+    listed = F.col("order_quantity").cast("decimal(19,0)") * F.col("local_unit_price").cast("decimal(19,0)")
     usable = sales.filter(listed.isNotNull() & (listed > 0)
                           & F.col("local_total_order_amt").isNotNull())
     discount = 1 - F.col("local_total_order_amt").cast("double") / listed.cast("double")

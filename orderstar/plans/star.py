@@ -11,6 +11,7 @@ nothing and changes no key.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from orderstar.schemas import FEEDS, RATE_TABLE
 from orderstar.sources.feeds import read_table
 from orderstar.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 DIMENSION_ORDER = ["region_dim", "product_dim", "promo_code_dim", "customer_dim",
                    "payment_dim", "date_dim"]
 SEEDED_DIMENSIONS = ("product_dim", "customer_dim")
@@ -138,6 +141,7 @@ def finish_star(wh: Warehouse, written: dict[str, DataFrame], checks: bool = Tru
     union = union_feeds(*curated.values()).cache()
     dims = run_dimensions(wh, union)
     fact = wh.write_snapshot(sales_fact(union, dims), "sales_fact")
+    _log.warning("%d curated orders without a date are not in the sales fact", union.filter("order_dt IS NULL").count())
     if checks:
         bad = check_star_keys(fact, dims).filter("bad_rows > 0").collect()
         if bad:

@@ -29,7 +29,7 @@ def test_curated_union_matches_duckdb_statement(spark, folder):
     assert not extra and not missing, (extra[:3], missing[:3])
 
 
-def test_star_build_is_repeatable(spark, sf0001):
+def test_star_build_is_repeatable(spark, sf0001, caplog):
     root = tempfile.mkdtemp(prefix="wh-")
     first = dict(map(tuple, build_star_schema(spark, sf0001, root, dt.datetime(2025, 3, 1)).collect()))
     tables = star_tables(spark, root)
@@ -37,6 +37,7 @@ def test_star_build_is_repeatable(spark, sf0001):
     curated_rows = sum(first[FEEDS[c].curated_table] for c in FEEDS)
     dated = curate.sales(curate.curated_sales(spark, sf0001)).count()
     assert first["sales_fact"] == dated and curated_rows >= dated
+    assert f"{curated_rows - dated} curated orders without a date" in caplog.text
     assert all(r.bad_rows == 0 for r in check_star_keys(tables["sales_fact"], tables).collect())
     second = dict(map(tuple, build_star_schema(spark, sf0001, root, dt.datetime(2025, 3, 2)).collect()))
     for table in ("in_sales_order", "us_sales_order", "fr_sales_order", "exchange_rate"):

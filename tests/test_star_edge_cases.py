@@ -11,6 +11,7 @@ from orderstar.operators.keys import assign_keys, member_hash
 from orderstar.plans.curate import curate, union_feeds
 from orderstar.plans.dimensions import DIMENSIONS, calendar, load_dimension, new_dimension_rows
 from orderstar.plans.fact import check_star_keys, legacy_sales_fact, sales_fact
+from orderstar.plans.reports import promo_discount_depth
 from orderstar.schemas import FEEDS, SOURCE_COLUMNS
 
 T1, T2 = dt.datetime(2020, 1, 5, 1), dt.datetime(2020, 1, 6, 1)
@@ -114,3 +115,9 @@ def test_assign_keys_dense_and_unique(spark):
 def test_member_hash_keeps_null_positions(spark):
     df = spark.createDataFrame([("a", None), (None, "a"), ("a", "")], "x string, y string")
     assert df.select(member_hash("x", "y").alias("h")).distinct().count() == 3
+
+
+def test_discount_of_very_large_orders(spark):
+    sales = spark.createDataFrame([("IN", "S", 4_000_000_000_000, 5_000_000, Decimal("0.00"))],
+                                  "country string, promotion_code string, order_quantity bigint, local_unit_price bigint, local_total_order_amt decimal(10,2)")
+    assert promo_discount_depth(sales).first().avg_discount == 1
