@@ -17,7 +17,7 @@ from orderstar.schemas import RATE_TABLE
 from orderstar.sources.landing import country_of, landing_files, raw_files, unpack_files
 from orderstar.sources.raw_files import scan_files
 from orderstar.warehouse import Warehouse
-from test_landing_files import HEADER, LINE, OBJECT, folder  # noqa: F401
+from test_landing_files import HEADER, LINE, OBJECT, folder
 
 RATES = "date,a,b,c,d,e,f\n2024-01-05,1,0.9,1.3,0.8,82.5,150\n"
 
@@ -41,7 +41,7 @@ def _write(root: str, name: str, text: str, day: int) -> None:
     os.utime(path, (dt.datetime(2024, 2, day, tzinfo=dt.timezone.utc).timestamp(),) * 2)
 
 
-def test_pieces_give_what_whole_files_give(spark, folder, pieces):  # noqa: F811
+def test_pieces_give_what_whole_files_give(spark, folder, pieces):
     rng = random.Random(4)
     # Made-up orders whose addresses hold quotes, braces and line breaks.
     parts = ['a ""b""', "\n", "\r\n", "{", "}, {", "\n\n", "x" * 90, " "]
@@ -65,7 +65,7 @@ def test_pieces_give_what_whole_files_give(spark, folder, pieces):  # noqa: F811
         assert len(rows[0]) > 4
 
 
-def test_a_landing_folder_with_rates_loads_once(spark, folder):  # noqa: F811
+def test_a_landing_folder_with_rates_loads_once(spark, folder):
     _write(folder, "exchange-rate-data.csv", RATES + '"2024-01-06",null,,"NULL",0.7,83,\n', 1)
     _write(folder, "rates/twice.csv", RATES + RATES.split("\n")[1], 1)
     _write(folder, "rates/short.csv", RATES + "2024-01-07,1\n", 1)
