@@ -21,6 +21,15 @@ def default_rate(rate: Column, default: Decimal | None = Decimal(1)) -> Column:
     return F.coalesce(rate, F.lit(default).cast("decimal(15,7)"))
 
 
+def exact_change(later: str, earlier: str) -> Column:
+    """The difference of two dollar totals as decimal(38,8).
+
+    With all 38 digits on both sides Spark would make room for a carry by
+    rounding the last decimal place away.
+    """
+    return (F.col(later).cast("decimal(37,8)") - F.col(earlier).cast("decimal(37,8)")).cast("decimal(38,8)")
+
+
 def to_usd(amount: Column, rate: Column) -> Column:
     """``amount / rate`` rounded half away from zero to 8 places, as decimal(23,8).
 

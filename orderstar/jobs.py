@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.plans import audits, curate as cur, customers, fact as fct, ingest, rates as rt, reports as rep
+from orderstar.plans import audits, curate as cur, customers, deliveries, demand, erasure, fact as fct, ingest, rates as rt, reports as rep
 from orderstar.plans.dimensions import day_counter
 from orderstar.plans.star import (
     SEEDED_DIMENSIONS, build_star_schema as _build_star, described_fact, extend_dimension,
@@ -155,6 +155,26 @@ def resolve_customer_identities(spark, root):
     return customers.resolve_customer_identities(cur.curated_sales(spark, root))
 
 
+def customer_rfm_segments(spark, root):
+    return customers.customer_rfm_segments(customer_lifetime_summary(spark, root))
+
+
+def forecast_product_demand(spark, root):
+    return demand.forecast_product_demand(_sales(spark, root))
+
+
+def returns_by_product(spark, root):
+    return deliveries.returns_by_product(audits.tagged(_feeds(spark, root)), cur.load_daily_rates(spark, root))
+
+
+def revenue_at_month_close(spark, root):
+    return deliveries.revenue_at_month_close(_feeds(spark, root), cur.load_daily_rates(spark, root))
+
+
+def revenue_at_last_known_rate(spark, root):
+    return rt.revenue_at_last_known_rate(_sales(spark, root), cur.load_daily_rates(spark, root))
+
+
 def fx_restatement_impact(spark, root):
     return rt.fx_restatement_impact(_sales(spark, root), load_rates(spark, root).well_formed)
 
@@ -416,6 +436,13 @@ def incremental_star_refresh(spark, root):
     return _build_star(spark, root, wh_root)
 
 
+def erase_inactive_customers(spark, root):
+    """Build the star, then write it anew without the customers who have not ordered for a year."""
+    wh_root = new_run_dir(spark, "star")
+    _build_star(spark, root, wh_root)
+    return erasure.erase_inactive_customers(Warehouse(spark, wh_root), Warehouse(spark, new_run_dir(spark, "erased")))
+
+
 # ------------------------------------------------------------------ estimates
 
 def approx_distinct_customers(spark, root):

@@ -13,6 +13,7 @@ dimensions, the fact and every revenue report.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,27 +42,37 @@ def daily_rates(rates: ParsedFeed | DataFrame) -> DataFrame:
             .select("exchange_date", *[F.col("r").getField(c).alias(c) for c in RATE_COLUMNS]))
 
 
-def _sold() -> Column:
+def own_rate() -> Column:
+    """The rate of each row's own currency, over rows that carry the daily rates."""
+    return reduce(F.coalesce, [F.when(F.col("country") == spec.country, F.col(spec.rate_column)) for spec in FEEDS.values()])
+
+
+def sold() -> Column:
+    """Whether a record was both paid and delivered."""
     return (F.col("payment_status") == PAID) & (F.col("shipping_status") == DELIVERED)
 
 
+def sold_days(records: DataFrame, *measures: Column) -> DataFrame:
+    """Each loadable file's order dates with paid and delivered records: ``file_modified``, ``sold`` and ``measures``."""
+    days = records.groupBy("file_name", "order_dt").agg(
+        F.max("file_modified").alias("file_modified"), F.count_if(sold()).alias("sold"), F.count("bad_field").alias("bad"), *measures)
+    return days.withColumn("bad", F.sum("bad").over(Window.partitionBy("file_name"))).filter("bad = 0 AND sold > 0").drop("bad")
+
+
 def counting_days(feed: ParsedFeed) -> DataFrame:
     """The file and order date of all records that curation keeps, from one summary row per file and date.
 
     The summary tells both which files hold a malformed record and which of the
     others brought a date's newest paid and delivered orders.
     """
-    days = feed.records.groupBy("file_name", "order_dt").agg(
-        F.max("file_modified").alias("file_modified"), F.count_if(_sold()).alias("sold"), F.count("bad_field").alias("bad"))
-    sound = days.withColumn("bad", F.sum("bad").over(Window.partitionBy("file_name"))).filter("bad = 0 AND sold > 0")
     newest = F.max("file_modified").over(Window.partitionBy("order_dt"))
-    return sound.withColumn("newest", newest).filter("file_modified = newest").select("file_name", "order_dt")
+    return sold_days(feed.records).withColumn("newest", newest).filter("file_modified = newest").select("file_name", "order_dt")
 
 
 def counting_records(feed: ParsedFeed, days: DataFrame) -> DataFrame:
     """Paid and delivered records of ``counting_days`` in the source-table shape, keyed by their record id."""
-    sold = feed.records.filter(_sold())
-    kept = sold.join(days, (sold["file_name"] == days["file_name"]) & sold["order_dt"].eqNullSafe(days["order_dt"]), "left_semi")
+    records = feed.records.filter(sold())
+    kept = records.join(days, (records["file_name"] == days["file_name"]) & records["order_dt"].eqNullSafe(days["order_dt"]), "left_semi")
     return kept.select(
         (F.col("_rid") + 1).alias("sales_order_key"), *SALES_FIELDS,
         F.col("file_name").alias("stg_file_name"),
@@ -76,7 +87,7 @@ def curate(source: DataFrame, rates: DataFrame, spec: FeedSpec,
     ``keys=('order_dt',)`` ranks deliveries per order date; ``('order_id',)``
     ranks per order.  ``default=None`` leaves the rate NULL instead of 1.
     """
-    return in_dollars(latest_delivery(source.filter(_sold()), keys, "stg_last_modified"), rates, spec, default)
+    return in_dollars(latest_delivery(source.filter(sold()), keys, "stg_last_modified"), rates, spec, default)
 
 
 def in_dollars(newest: DataFrame, rates: DataFrame, spec: FeedSpec, default: Decimal | None = Decimal(1)) -> DataFrame:
@@ -167,4 +178,14 @@ def with_curated_sales(select: str) -> str:
             + ",\nsales AS (SELECT * FROM curated_sales WHERE order_dt IS NOT NULL)\n" + select)
 
 
+def usd_sql(amount: str, rate: str) -> str:
+    """DuckDB text of ``amount / rate`` rounded half away from zero to 8 places."""
+    scaled = f"CAST({rate} * 10000000 AS HUGEINT)"
+    return (f"CAST(sign({amount}) * CAST((2 * CAST(abs({amount}) * 100 AS HUGEINT) * 10000000000000 + {scaled}) // (2 * {scaled})"
+            f" AS DECIMAL(23,0)) * 0.00000001 AS DECIMAL(23,8))")
+
+
+# The rate column of a row's own currency.
+OWN_RATE_SQL = "CASE country WHEN 'IN' THEN usd2inr WHEN 'US' THEN usd2usd ELSE usd2eu END"
+
 CURATED_SALES_SQL = with_curated_sales("SELECT * EXCLUDE (file_name, file_row) FROM curated_sales")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderstar.functions.text import brand, fold_name
 from orderstar.operators.components import component_of
 from orderstar.operators.keys import assign_keys
+from orderstar.operators.ranks import smaller_values
 from orderstar.plans.curate import with_curated_sales
 
 MEMBER = ["country", "customer_name", "contact_no", "shipping_address"]
@@ -60,8 +61,38 @@ def resolve_customer_identities(curated: DataFrame) -> DataFrame:
     return found.join(persons, "person_id").select(*MEMBER, "person_id", "person_members", "person_orders")
 
 
+def customer_rfm_segments(lifetime: DataFrame) -> DataFrame:
+    """Scores from 1 to 5 for how recently, how often and for how much each customer bought.
+
+    ``lifetime`` has one row per customer.  A score tells in which fifth of the
+    country's customers the value begins, so equal values share it.  The few
+    values at which scores rise are found first and then compared with every row.
+    """
+    values = {"recency_score": F.datediff("last_order_dt", F.lit("1970-01-01").cast("date")), "frequency_score": F.col("orders"),
+              "monetary_score": F.coalesce("usd_revenue", F.lit(0))}
+    scored = lifetime.select(*MEMBER, *[v.cast("decimal(38,8)").alias(name) for name, v in values.items()])
+    long = scored.select("country", F.explode(F.create_map(*[x for name in values for x in (F.lit(name), F.col(name))])).alias("score", "value"))
+    score = F.expr("5 * smaller div group_rows + 1")
+    steps = (smaller_values(long, ["country", "score"], "value").withColumn("reached", score)
+             .groupBy("country").agg(*[F.min(F.when((F.col("score") == name) & (F.col("reached") >= s), F.col("value"))).alias(f"{name}_{s}")
+                                       for name in values for s in range(2, 6)]))
+
+    def steps_reached(name: str):
+        return sum(F.coalesce((F.col(name) >= F.col(f"{name}_{s}")).cast("int"), F.lit(0)) for s in range(2, 6)) + 1
+    return scored.join(F.broadcast(steps), "country").select(*MEMBER, *[steps_reached(name).cast("int").alias(name) for name in values])
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
+CUSTOMER_RFM_SEGMENTS_SQL = with_curated_sales("""
+, l AS (SELECT country, customer_name, contact_no, shipping_address, max(order_dt) AS r, count(DISTINCT order_id) AS f,
+               coalesce(sum(us_total_order_amt), 0) AS m FROM sales GROUP BY ALL)
+SELECT country, customer_name, contact_no, shipping_address,
+       CAST(1 + 5 * (rank() OVER (PARTITION BY country ORDER BY r) - 1) // count(*) OVER (PARTITION BY country) AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (PARTITION BY country ORDER BY f) - 1) // count(*) OVER (PARTITION BY country) AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (PARTITION BY country ORDER BY m) - 1) // count(*) OVER (PARTITION BY country) AS INTEGER) AS monetary_score
+FROM l""")
+
 BRAND_SWITCHING_SQL = with_curated_sales("""
 , d AS (SELECT DISTINCT country, customer_name, contact_no, shipping_address, order_dt,
                split_part(mobile_key, '/', 1) AS brand FROM sales WHERE mobile_key IS NOT NULL)

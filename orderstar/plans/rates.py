@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstar.functions.calendar import month_start
-from orderstar.functions.money import default_rate, to_usd
+from orderstar.functions.money import default_rate, exact_change, to_usd
 from orderstar.operators.broadcast import checked_broadcast
-from orderstar.plans.curate import with_curated_sales
+from orderstar.plans.curate import OWN_RATE_SQL, usd_sql, with_curated_sales
 from orderstar.schemas import FEEDS
 
 MOVING_CURRENCIES = ["usd2eu", "usd2can", "usd2uk", "usd2inr", "usd2jp"]
@@ -76,11 +76,53 @@ def fx_restatement_impact(sales: DataFrame, rate_records: DataFrame) -> DataFram
                  total("us_total_order_amt").alias("current_usd"),
                  F.count_if(F.col("first_rate") != F.col("exchange_rate")).alias("restated_orders"))
             .select("country", "order_month", "first_usd", "current_usd",
-                    (F.col("current_usd") - F.col("first_usd")).cast("decimal(38,8)").alias("change_usd"), "restated_orders"))
+                    exact_change("current_usd", "first_usd").alias("change_usd"), "restated_orders"))
+
+
+def known_rates(rates: DataFrame) -> DataFrame:
+    """Per country and calendar day the latest rate known by then, with the date (``known_on``) it comes from.
+
+    Runs from each country's first rate to its last one, whose row also serves every later day.
+    """
+    own = reduce(DataFrame.unionByName, [
+        rates.select(F.lit(spec.country).alias("country"), F.col("exchange_date").alias("known_on"), F.col(spec.rate_column).alias("rate"))
+        for spec in FEEDS.values()]).where("rate IS NOT NULL")
+    following = F.lead("known_on").over(Window.partitionBy("country").orderBy("known_on"))
+    spans = own.withColumn("until", F.coalesce(F.date_sub(following, 1), F.col("known_on")))
+    return spans.select("country", F.explode(F.sequence("known_on", "until")).alias("day"), "known_on", "rate")
+
+
+def revenue_at_last_known_rate(sales: DataFrame, rates: DataFrame) -> DataFrame:
+    """US-dollar revenue as reported and with missing rates replaced by the latest earlier one, per country and month."""
+    known = checked_broadcast(known_rates(rates))
+    # One date per country: days after the last rate look that one up.
+    last = {r.country: r.day for r in known.groupBy("country").agg(F.max("day").alias("day")).collect()}
+    last_day = reduce(F.coalesce, [F.when(F.col("country") == c, F.lit(day)) for c, day in last.items()], F.lit(None).cast("date"))
+    dated = sales.withColumn("day", F.least("order_dt", last_day))
+    priced = dated.join(known, ["country", "day"], "left").withColumn("stale", F.coalesce(F.col("known_on") != F.col("order_dt"), F.lit(False)))
+    amount = F.when(F.col("stale"), to_usd(F.col("local_total_order_amt"), F.col("rate"))).otherwise(F.col("us_total_order_amt"))
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("decimal(38,8)")
+    return (priced.groupBy("country", month_start(F.col("order_dt")).alias("order_month"))
+            .agg(F.count_if("stale").alias("corrected_orders"), total(F.col("us_total_order_amt")).alias("reported_usd"),
+                 total(amount).alias("corrected_usd"))
+            .withColumn("overstated_usd", exact_change("reported_usd", "corrected_usd")))
 
 
 # ---------------------------------------------------------------- DuckDB statements
 
+REVENUE_AT_LAST_KNOWN_RATE_SQL = with_curated_sales(f"""
+, known AS (SELECT country, exchange_date, {OWN_RATE_SQL} AS rate
+            FROM daily_fx_rates CROSS JOIN (VALUES ('IN'), ('US'), ('FR')) c(country) WHERE rate IS NOT NULL)
+, priced AS (SELECT s.country, s.order_dt, s.us_total_order_amt, k.exchange_date < s.order_dt AS stale,
+                    CASE WHEN stale THEN {usd_sql("s.local_total_order_amt", "k.rate")} ELSE s.us_total_order_amt END AS corrected
+             FROM sales s ASOF LEFT JOIN known k ON k.country = s.country AND s.order_dt >= k.exchange_date)
+SELECT country, CAST(date_trunc('month', order_dt) AS DATE) AS order_month, count(*) FILTER (WHERE stale) AS corrected_orders,
+       CAST(coalesce(sum(us_total_order_amt), 0) AS DECIMAL(38,8)) AS reported_usd,
+       CAST(coalesce(sum(corrected), 0) AS DECIMAL(38,8)) AS corrected_usd, reported_usd - corrected_usd AS overstated_usd
+FROM priced GROUP BY ALL""")
+
 FX_RATE_GAPS_SQL = with_curated_sales("""
 , o AS (SELECT order_dt AS gap_date, count(*) AS order_count FROM curated_sales
         WHERE order_dt IS NOT NULL GROUP BY ALL)

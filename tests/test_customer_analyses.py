@@ -10,13 +10,17 @@ import pytest
 from compare import diff, duck_rows
 from conftest import duck
 from orderstar import jobs
-from orderstar.plans import audits, customers, rates, reports
+from orderstar.plans import audits, customers, deliveries, rates, reports
 
 CASES = {
     "sales_by_payment_provider": reports.SALES_BY_PAYMENT_PROVIDER_SQL,
     "brand_switching": customers.BRAND_SWITCHING_SQL,
     "customer_address_changes": customers.CUSTOMER_ADDRESS_CHANGES_SQL,
     "order_change_history": audits.ORDER_CHANGE_HISTORY_SQL,
+    "customer_rfm_segments": customers.CUSTOMER_RFM_SEGMENTS_SQL,
+    "returns_by_product": deliveries.RETURNS_BY_PRODUCT_SQL,
+    "revenue_at_month_close": deliveries.REVENUE_AT_MONTH_CLOSE_SQL,
+    "revenue_at_last_known_rate": rates.REVENUE_AT_LAST_KNOWN_RATE_SQL,
 }
 
 
