@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from orderstar.plans import audits, curate as cur, customers, deliveries, demand, erasure, fact as fct, ingest, rates as rt, reports as rep
 from orderstar.plans.dimensions import day_counter
 from orderstar.plans.star import (
-    SEEDED_DIMENSIONS, build_star_schema as _build_star, described_fact, extend_dimension,
-    landing_to_star as _landing_to_star, seed_dimensions, star_tables,
+    SEEDED_DIMENSIONS, bootstrap, build_star_schema as _build_star, described_fact, extend_dimension, finish_star,
+    landed_tables, landing_to_star as _landing_to_star, run_ingest, seed_dimensions, star_tables,
 )
 from orderstar.operators.keys import member_hash
 from orderstar.functions.text import fold_name
@@ -430,10 +430,10 @@ def fact_curated_reconciliation(spark, root):
 
 
 def incremental_star_refresh(spark, root):
-    """Build the star, then refresh it again on the same warehouse; rows per table."""
-    wh_root = new_run_dir(spark, "star")
-    _build_star(spark, root, wh_root)
-    return _build_star(spark, root, wh_root)
+    """Refresh the warehouse that the load ledger describes with the files landed since; rows per table."""
+    wh, landed = Warehouse(spark, new_run_dir(spark, "star")), landed_tables(spark, root)
+    bootstrap(wh, root, landed)
+    return finish_star(wh, run_ingest(wh, landed, _now()))
 
 
 def erase_inactive_customers(spark, root):
