@@ -8,8 +8,9 @@ and rarely too high, at about a byte an entry.
 
 * Words and pairs are dealt by hash to parts; each part counts its own and builds
   its slice of the filter, so no task or machine sees all of them.
-* Slices are sent to the workers up to a bound.  A corpus whose filter is larger
-  is scored in several rounds, each with the next slices; levels found so far stay
+* Slices are files in the shared folder, from which the workers read them up to a
+  bound; the driver knows only their sizes.  A corpus whose filter is larger is
+  scored in several rounds, each with the next slices; levels found so far stay
   with the documents, and the scores are the same.
 * A pair's probability is drawn towards that of its second word, the more so the
   rarer the first word is.
@@ -21,15 +22,18 @@ be more than ``HEAD``, are looked up in the workers; all others are joined.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.llm.storage import written
+from orderstar.llm.storage import open_store, publish, written
 from orderstar.llm.texts import from_bytes, mix, ngram_hashes, to_bytes, word_hashes
 from orderstar.session import new_run_dir
 
@@ -92,8 +96,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def filter_slices(docs: DataFrame, parts: int) -> DataFrame:
-    """``part``, ``size`` in bytes and ``bits`` of every slice of the filter."""
+def write_slices(docs: DataFrame, parts: int, folder: str) -> DataFrame:
+    """Write every slice of the filter to a file of its own in the shared ``folder``; ``part`` and ``size`` in bytes."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, tokens, starts in _runs(batches):
             words, pairs = _keys(tokens)
@@ -118,23 +122,41 @@ def filter_slices(docs: DataFrame, parts: int) -> DataFrame:
         for level in range(1, levels.max() + 1):
             for place in _places(keys[levels >= level], level, np.uint64(size * 8)):
                 held[place] = True
-        bits = np.packbits(held, bitorder="little").tobytes()
-        return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "size": pa.array([size], pa.int64()), "bits": pa.array([bits], pa.binary())})
+        (store, root), part = open_store(folder), key[0].as_py()
+        draft = posixpath.join(root, "drafts", f"{part}.{TaskContext.get().taskAttemptId()}")
+        store.create_dir(posixpath.dirname(draft), recursive=True)
+        with store.open_output_stream(draft) as out:
+            out.write(np.packbits(held, bitorder="little"))
+        publish(store, draft, posixpath.join(root, "slices", str(part)))
+        return pa.table({"part": pa.array([part], pa.int32()), "size": pa.array([size], pa.int64())})
 
-    return docs.mapInArrow(deal, "part int, keys binary, counts binary").groupBy("part").applyInArrow(build, "part int, size long, bits binary")
+    return docs.mapInArrow(deal, "part int, keys binary, counts binary").groupBy("part").applyInArrow(build, "part int, size long")
+
+
+@lru_cache(maxsize=1)
+def _slice_bits(folder: str, first: int, sizes: tuple[int, ...]) -> np.ndarray:
+    """Neighbouring slices one after the other, which later tasks of this process find read."""
+    (store, root), bits, start = open_store(folder), np.empty(sum(sizes), np.uint8), 0
+    for part, size in enumerate(sizes, first):
+        if size:
+            with store.open_input_file(posixpath.join(root, "slices", str(part))) as file:
+                bits[start:start + size] = np.frombuffer(file.read_buffer(size), np.uint8)
+            start += size
+    return bits
 
 
 @dataclass
 class CountFilter:
-    """Neighbouring slices of the filter; keys of other parts have level 0."""
+    """Neighbouring slices of the filter, read where they are asked; keys of other parts have level 0."""
 
-    parts: int = 1
-    first: int = 0
-    sizes: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
-    bits: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint8))
+    parts: int
+    first: int
+    sizes: np.ndarray
+    folder: str
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key's count, found by asking for one level after another."""
+        bits = _slice_bits(self.folder, self.first, tuple(self.sizes.tolist()))
         own, back = np.unique(keys, return_inverse=True)
         part = _part(own, self.parts) - self.first
         here = (part >= 0) & (part < len(self.sizes))
@@ -145,7 +167,7 @@ class CountFilter:
             held = np.ones(len(left), bool)
             for place in _places(own[left], level, self.sizes[at].astype(np.uint64) * np.uint64(8)):
                 place = place.astype(np.int64)
-                held &= (self.bits[starts[at] + (place >> 3)] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+                held &= (bits[starts[at] + (place >> 3)] >> (place & 7).astype(np.uint8) & 1).astype(bool)
             left = left[held]
             if not len(left):
                 break
@@ -159,6 +181,7 @@ class PairModel:
 
     words: DataFrame
     slices: DataFrame
+    folder: str
     parts: int
     n_tokens: int
     n_words: int
@@ -166,14 +189,12 @@ class PairModel:
     def filters(self, most_bytes: int) -> Iterator[CountFilter]:
         """The filter in portions of at most ``most_bytes`` (or one slice)."""
         sizes = np.zeros(self.parts, np.int64)
-        for part, size in self.slices.select("part", "size").collect():
+        for part, size in self.slices.collect():
             sizes[part] = size
         first = 0
         while first < self.parts:
             last = max(first + 1, first + int(np.searchsorted(np.cumsum(sizes[first:]), most_bytes, side="right")))
-            rows = self.slices.where(F.col("part").between(first, last - 1)).select("part", "bits").collect()
-            bits = b"".join(bits for _, bits in sorted(rows))
-            yield CountFilter(self.parts, first, sizes[first:last], np.frombuffer(bits, np.uint8))
+            yield CountFilter(self.parts, first, sizes[first:last], self.folder)
             first = last
 
 
@@ -187,7 +208,7 @@ def train_pair_model(docs: DataFrame, text_col: str = "text", part_keys: int = P
     words = written(word_counts(docs), folder, "words")
     n_tokens, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     parts = 1 + 2 * n_tokens // part_keys
-    return PairModel(words, written(filter_slices(docs, parts), folder, "filter"), parts, n_tokens, n_words)
+    return PairModel(words, written(write_slices(docs, parts, folder), folder, "sizes"), folder, parts, n_tokens, n_words)
 
 
 def _with_levels(own: CountFilter, tokens: np.ndarray, starts: np.ndarray, rows: pa.RecordBatch) -> np.ndarray:

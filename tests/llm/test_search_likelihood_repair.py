@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import pickle
 import random
 import re
 from collections import Counter
@@ -84,6 +85,12 @@ def test_base_scores_are_exact_and_do_not_depend_on_the_bounds(spark, docs):
     assert {(r.n_known, r.base_score, r.score) for r in nothing} == {(0, 0.0, 0.0)}
 
 
+def test_filters_reach_the_workers_through_the_shared_folder(docs):
+    model = train_pair_model(docs)
+    filters = list(model.filters(1 << 30))
+    assert sum(int(f.sizes.sum()) for f in filters) > 2000 > len(pickle.dumps(filters))
+
+
 def _cheapest(symbols: list[int]) -> tuple[int, str]:
     """All edit sequences without needless inserts, tried one by one."""
     best = []
