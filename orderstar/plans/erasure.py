@@ -54,9 +54,9 @@ def erase_inactive_customers(wh: Warehouse, clean: Warehouse) -> DataFrame:
     active = active_members(wh).checkpoint()
     for c, spec in FEEDS.items():
         rows = ingest.committed_rows(wh, spec.source_table)
-        _cleared(rows, c, active).write.partitionBy("load_id").parquet(clean.path(spec.source_table))
+        ingest.write_earlier_loads(clean, _cleared(rows, c, active), spec.source_table)
         clean.write_snapshot(_cleared(wh.read(spec.curated_table), c, active), spec.curated_table)
-    ingest.committed_rows(wh, RATE_TABLE).write.partitionBy("load_id").parquet(clean.path(RATE_TABLE))
+    ingest.write_earlier_loads(clean, ingest.committed_rows(wh, RATE_TABLE), RATE_TABLE)
 
     members, fact = wh.read("customer_dim"), wh.read("sales_fact")
     nameless = reduce(lambda a, b: a & b, [F.col(c).isNull() for c in PERSONAL])

@@ -11,6 +11,9 @@ rejected files and quarantined records become visible last, together.  Readers
 trust only load ids that the ledger lists as 'LOADED', so a run that stops
 midway leaves tables and ledger as they were, and its retry simply writes again.
 
+Rows of loads older than the warehouse share the folder ``load_id=0`` and name
+their load in a column, because there can be thousands of such loads.
+
 A file delivered again under its name replaces what it said before: of each
 file, only the rows of its newest load count.
 """
@@ -23,6 +26,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderstar.operators.broadcast import checked_broadcast
 from orderstar.operators.keys import assign_keys, max_key
@@ -33,6 +37,7 @@ from orderstar.sources.raw_files import scan_files
 from orderstar.warehouse import Warehouse
 
 LOADED = "LOADED"
+EARLIER_LOAD = "earlier_load_id"
 
 
 def file_versions(records: DataFrame) -> DataFrame:
@@ -184,21 +189,31 @@ def landing_load_report(files: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ ledger
 
-def committed_loads(ledger: DataFrame | None, table_name: str) -> list[int]:
-    """Load ids with a 'LOADED' entry for ``table_name`` (one small list per table)."""
+def committed_loads(ledger: DataFrame | None, table_name: str, among: list[int]) -> list[int]:
+    """Those of some load ids that have a 'LOADED' entry for ``table_name``."""
     if ledger is None:
         return []
-    rows = (ledger.filter((F.col("table_name") == table_name) & (F.col("status") == LOADED))
+    rows = (ledger.filter((F.col("table_name") == table_name) & (F.col("status") == LOADED) & F.col("load_id").isin(among))
             .select("load_id").distinct().collect())
     return sorted(r[0] for r in rows)
 
 
 def committed_rows(wh: Warehouse, table_name: str) -> DataFrame | None:
     """All rows that finished loads wrote to a source table, with their ``load_id``."""
-    if not wh._fs_exists(wh.path(table_name)):
+    folders = wh.load_folders(table_name)
+    if not folders:
         return None
-    loads = committed_loads(wh.read("load_ledger"), table_name)
-    return wh.spark.read.parquet(wh.path(table_name)).filter(F.col("load_id").isin(loads))
+    own = wh.spark.read.parquet(wh.path(table_name)).drop("load_id", EARLIER_LOAD)
+    # Only the folder of earlier loads has their column, so it is named here.
+    rows = wh.spark.read.schema(T.StructType([*own.schema.fields, T.StructField(EARLIER_LOAD, T.LongType())])).parquet(wh.path(table_name))
+    loads = committed_loads(wh.read("load_ledger"), table_name, folders)
+    return (rows.filter(F.col("load_id").isin([0, *loads]))
+            .select(*own.columns, F.coalesce(EARLIER_LOAD, "load_id").alias("load_id")))
+
+
+def write_earlier_loads(wh: Warehouse, rows: DataFrame, table_name: str) -> None:
+    """Write the rows of loads before this warehouse's own, each with its ``load_id``."""
+    rows.withColumnRenamed("load_id", EARLIER_LOAD).write.mode("overwrite").parquet(f"{wh.path(table_name)}/load_id=0")
 
 
 def read_source(wh: Warehouse, table_name: str) -> DataFrame | None:
@@ -262,8 +277,8 @@ def seed_ledger(wh: Warehouse, ledger: DataFrame) -> None:
 def restore_earlier_loads(wh: Warehouse, landed: DataFrame, table_name: str) -> None:
     """Rebuild the source rows (orders or rates) of files the seeded ledger lists as loaded.
 
-    Each file's rows go to the load folder of the ledger entry that loaded
-    it, so the restored table is exactly what those loads appended.
+    Each file's rows carry the load id of the ledger entry that loaded it, so
+    the restored table is exactly what those loads appended.
     """
     loaded = checked_broadcast(
         wh.read("load_ledger").filter((F.col("table_name") == table_name) & (F.col("status") == LOADED))
@@ -271,4 +286,4 @@ def restore_earlier_loads(wh: Warehouse, landed: DataFrame, table_name: str) ->
         .groupBy("file_name").agg(F.max("load_id").alias("load_id")))
     restored = _parse(landed.join(loaded, "file_name", "left_semi"), table_name).well_formed.join(loaded, "file_name")
     rows = rate_rows(restored, ("load_id",)) if table_name == RATE_TABLE else source_rows(restored, 0, ("load_id",))
-    rows.write.mode("overwrite").partitionBy("load_id").parquet(wh.path(table_name))
+    write_earlier_loads(wh, rows, table_name)

@@ -50,11 +50,18 @@ class Warehouse:
         fs, hpath = self._folder(path)
         return fs.exists(hpath)
 
-    def _versions(self, table: str) -> list[int]:
-        """Numbers of all version folders, unfinished ones included."""
+    def _numbers(self, table: str, kind: str) -> list[int]:
+        """Numbers of the folders ``<kind>=<n>``, unfinished ones included."""
         fs, hpath = self._folder(self.path(table))
         names = [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
-        return sorted(int(n.removeprefix("version=")) for n in names if n.startswith("version="))
+        return sorted(int(n.removeprefix(f"{kind}=")) for n in names if n.startswith(f"{kind}="))
+
+    def _versions(self, table: str) -> list[int]:
+        return self._numbers(table, "version")
+
+    def load_folders(self, table: str) -> list[int]:
+        """Numbers of the loads that have a folder in a source table."""
+        return self._numbers(table, "load_id")
 
     def _version_path(self, table: str, version: int) -> str:
         return f"{self.path(table)}/version={version}"

@@ -13,7 +13,7 @@ from conftest import duck
 from orderstar.plans import curate, ingest
 from orderstar.plans.fact import check_star_keys
 from orderstar.plans.star import build_star_schema, star_tables
-from orderstar.schemas import FEEDS
+from orderstar.schemas import FEEDS, RATE_COLUMNS, RATE_TABLE
 from orderstar.sources.feeds import read_table
 from orderstar.warehouse import Warehouse
 
@@ -50,6 +50,20 @@ def test_star_build_is_repeatable(spark, sf0001, caplog):
     assert keys_before == keys_after
 
 
+def test_earlier_loads_share_one_folder_and_keep_their_ids(spark):
+    wh, day = Warehouse(spark, tempfile.mkdtemp(prefix="wh-")), dt.datetime(2025, 1, 2)
+    # Made-up rate files, each loaded by a run of its own.
+    rates = spark.createDataFrame([(f"rates-{n}.csv", 1, day, f"2025-01-{n + 10}", *"111111") for n in range(9)],
+                                  f"file_name string, file_row long, file_modified timestamp, exchange_date string, {' string, '.join(RATE_COLUMNS)} string")
+    ledger = spark.createDataFrame([(n, n + 5, RATE_TABLE, f"rates-{n}.csv", day, 1, "LOADED", day) for n in range(9)],
+                                   "entry_id long, load_id long, table_name string, file_name string, file_modified timestamp_ntz, row_count long, status string, load_time timestamp_ntz")
+    ingest.seed_ledger(wh, ledger)
+    ingest.restore_earlier_loads(wh, rates, RATE_TABLE)
+    assert len({f.rsplit("/", 1)[0] for f in spark.read.parquet(wh.path(RATE_TABLE)).inputFiles()}) == 1
+    assert sorted(r.load_id for r in ingest.committed_rows(wh, RATE_TABLE).collect()) == list(range(5, 14))
+    assert ingest.read_source(wh, RATE_TABLE).count() == 9
+
+
 def test_ingest_skips_loaded_and_hides_interrupted_runs(spark, sf0001):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     ingest.seed_ledger(wh, read_table(spark, sf0001, "load_ledger"))
