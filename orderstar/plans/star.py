@@ -138,7 +138,8 @@ def landing_to_star(spark: SparkSession, files: DataFrame, landed_root: str, war
 def finish_star(wh: Warehouse, written: dict[str, DataFrame], checks: bool = True) -> DataFrame:
     """Curate the source tables, extend the dimensions and rebuild the fact; rows per table."""
     spark, curated = wh.spark, run_curation(wh)
-    union = union_feeds(*curated.values()).cache()
+    # Read from the snapshots each time: a dimension needs few of their columns.
+    union = union_feeds(*curated.values())
     dims = run_dimensions(wh, union)
     fact = wh.write_snapshot(sales_fact(union, dims), "sales_fact")
     _log.warning("%d curated orders without a date are not in the sales fact", union.filter("order_dt IS NULL").count())
