@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from orderstar.functions.money import default_rate, to_usd
 from orderstar.operators.keys import assign_keys
-from orderstar.plans.curate import DELIVERED, PAID
+from orderstar.plans.curate import sold, sold_days
 from orderstar.plans.ingest import quarantine_rows, source_rows
 from orderstar.schemas import FEEDS, SOURCE_COLUMNS
 from orderstar.sources.feeds import parse_feed
@@ -88,17 +88,14 @@ def start_daily_revenue(spark: SparkSession, country: str, landing_dir: str, sch
     day_rate = rates.select("exchange_date", F.col(spec.rate_column).alias("_rate")).cache()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_feed(_landed(batch, names), country)
-        parsed.records.persist()
-        paid = parsed.well_formed.filter((F.col("payment_status") == PAID)
-                                         & (F.col("shipping_status") == DELIVERED))
-        joined = paid.join(F.broadcast(day_rate), paid["order_dt"] == day_rate["exchange_date"], "left")
-        usd = to_usd(F.col("final_order_amount"), default_rate(F.col("_rate")))
-        (joined.groupBy("order_dt", "file_modified")
-         .agg(F.count(F.lit(1)).alias("orders"), F.sum(usd).cast("decimal(38,8)").alias("usd_revenue"))
+        records = parse_feed(_landed(batch, names), country).records
+        rated = records.join(F.broadcast(day_rate), records["order_dt"] == day_rate["exchange_date"], "left")
+        usd = F.when(sold(), to_usd(F.col("final_order_amount"), default_rate(F.col("_rate"))))
+        # A summary row per file and date tells malformed files too, so each record is parsed once.
+        (sold_days(rated, F.sum(usd).alias("usd")).groupBy("order_dt", "file_modified")
+         .agg(F.sum("sold").alias("orders"), F.sum("usd").cast("decimal(38,8)").alias("usd_revenue"))
          .select(F.lit(country).alias("country"), "*")
          .write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}"))
-        parsed.records.unpersist()
 
     writer = (_file_stream(spark, landing_dir, schema, max_files_per_trigger).writeStream
               .foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir))
