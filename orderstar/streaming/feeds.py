@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from orderstar.functions.money import default_rate, to_usd
-from orderstar.operators.keys import assign_keys
+from orderstar.operators.broadcast import checked_broadcast
 from orderstar.plans.curate import sold, sold_days
 from orderstar.plans.ingest import quarantine_rows, source_rows
 from orderstar.schemas import FEEDS, SOURCE_COLUMNS
 from orderstar.sources.feeds import parse_feed
 
-# Keys of one micro-batch start at batch_id * KEY_SPAN + 1.
+# Keys of one micro-batch start at batch_id * KEY_SPAN + 1, those of its tasks TASK_SPAN apart.
 KEY_SPAN = 10 ** 12
+TASK_SPAN = 10 ** 8
 
 
 def _file_stream(spark: SparkSession, landing_dir: str, schema: StructType,
@@ -33,6 +34,14 @@ def _landed(batch: DataFrame, schema_names: list[str]) -> DataFrame:
     return batch.select(*[c for c in schema_names if c in batch.columns and not c.startswith("_")])
 
 
+def _batch_key(start: int) -> Column:
+    """A key from ``start`` for each record of a batch, from its task and its place there; no record is counted or stored for it."""
+    record = F.col("sales_order_key") - 1
+    task, place = F.shiftright(record, 33), record.bitwiseAND((1 << 33) - 1)
+    fits = (place < TASK_SPAN) & (task < KEY_SPAN // TASK_SPAN)
+    return F.when(fits, F.lit(start) + task * TASK_SPAN + place).otherwise(F.raise_error(F.lit("a batch has more records than keys; lower max_files_per_trigger")).cast("bigint"))
+
+
 def start_feed_ingest(spark: SparkSession, country: str, landing_dir: str, schema: StructType,
                       output_dir: str, checkpoint_dir: str, available_now: bool = True,
                       max_files_per_trigger: int = 200) -> StreamingQuery:
@@ -46,19 +55,21 @@ def start_feed_ingest(spark: SparkSession, country: str, landing_dir: str, schem
     names = schema.fieldNames()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_feed(_landed(batch, names), country)
-        parsed.records.persist()
-        rows = source_rows(parsed.well_formed, 0).drop("sales_order_key")
-        keyed = assign_keys(
-            rows, "sales_order_key", (batch_id * len(FEEDS) + list(FEEDS).index(country)) * KEY_SPAN + 1)
-        (keyed.select(F.lit(country).alias("country"), *SOURCE_COLUMNS)
+        landed = _landed(batch, names)
+        parsed = parse_feed(landed, country)
+        bad_files = parsed.bad_files = parsed.bad_files.cache()
+        first_key = (batch_id * len(FEEDS) + list(FEEDS).index(country)) * KEY_SPAN + 1
+        (source_rows(parsed.well_formed, 0).withColumn("sales_order_key", _batch_key(first_key))
+         .select(F.lit(country).alias("country"), *SOURCE_COLUMNS)
          .write.mode("overwrite").parquet(f"{output_dir}/rows/batch_id={batch_id}"))
-        (parsed.bad_files.select(F.lit(spec.source_table).alias("table_name"), "file_name",
-                                 "bad_records", "first_bad_row")
+        (bad_files.select(F.lit(spec.source_table).alias("table_name"), "file_name",
+                          "bad_records", "first_bad_row")
          .write.mode("overwrite").parquet(f"{output_dir}/rejected/batch_id={batch_id}"))
-        (quarantine_rows(parsed.records.filter(F.col("bad_field").isNotNull()), spec.source_table)
+        # Only the records of malformed files are parsed again.
+        suspects = parse_feed(landed.join(checked_broadcast(bad_files.select("file_name")), "file_name", "left_semi"), country)
+        (quarantine_rows(suspects.records.filter(F.col("bad_field").isNotNull()), spec.source_table)
          .write.mode("overwrite").parquet(f"{output_dir}/quarantine/batch_id={batch_id}"))
-        parsed.records.unpersist()
+        bad_files.unpersist()
 
     writer = (_file_stream(spark, landing_dir, schema, max_files_per_trigger).writeStream
               .foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir))

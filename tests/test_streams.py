@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -31,6 +32,18 @@ def _refuse(*_args, **_kwargs):
     raise AssertionError("a batch's records were stored between steps")
 
 
+def test_ingest_keeps_no_copy_of_a_batch(spark, landing, tmp_path, monkeypatch):
+    for step in ("persist", "checkpoint"):
+        monkeypatch.setattr(DataFrame, step, _refuse)
+    out = str(tmp_path / "out")
+    streams.start_feed_ingest(spark, "IN", landing, spark.read.parquet(landing).schema, out, str(tmp_path / "progress")).awaitTermination()
+    rows = streams.ingested_rows(spark, [out]).collect()
+    assert sorted((r.stg_file_name, r.stg_row_number) for r in rows) == [("sound.csv", 1), ("sound.csv", 2)]
+    assert len({r.sales_order_key for r in rows}) == 2
+    assert [tuple(r)[1:4] for r in spark.read.parquet(os.path.join(out, "rejected")).drop("batch_id").collect()] == [("bad.csv", 1, 1)]
+    assert [r.raw_value for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()] == ["two"]
+
+
 def test_daily_revenue_keeps_no_copy_of_a_batch(spark, landing, tmp_path, monkeypatch):
     monkeypatch.setattr(DataFrame, "persist", _refuse)
     rates = spark.createDataFrame([(dt.date(2024, 5, 1), Decimal("80.0000000"))], "exchange_date date, usd2inr decimal(10,7)")
