@@ -65,6 +65,18 @@ def test_pieces_give_what_whole_files_give(spark, folder, pieces):
         assert len(rows[0]) > 4
 
 
+def test_raw_files_are_read_to_the_end_once(spark, folder):
+    listed = raw_files(spark, folder).where("NOT endswith(file_name, '.gz')")
+    own = listed.where(country_of(F.col("file_name")) == "US").localCheckpoint()
+    before = scan_files(own, "US")
+    want = sorted(map(repr, before.collect()))
+    # Other bytes in the files' places: what was found must not be looked up there again.
+    for path in Path(folder).rglob("*.parquet"):
+        path.write_bytes(b"replaced after the scan")
+    assert sorted(map(repr, before.select("*").collect())) == want
+    assert len(want) > 3
+
+
 def test_a_landing_folder_with_rates_loads_once(spark, folder):
     _write(folder, "exchange-rate-data.csv", RATES + '"2024-01-06",null,,"NULL",0.7,83,\n', 1)
     _write(folder, "rates/twice.csv", RATES + RATES.split("\n")[1], 1)
