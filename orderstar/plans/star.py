@@ -24,6 +24,7 @@ from orderstar.plans.curate import curate, daily_rates, union_feeds
 from orderstar.plans.dimensions import DIMENSIONS, conform_existing, new_dimension_rows
 from orderstar.plans.fact import LOOKUPS, check_star_keys, sales_fact
 from orderstar.schemas import FEEDS, RATE_TABLE
+from orderstar.session import side_by_side
 from orderstar.sources.feeds import read_table
 from orderstar.warehouse import Warehouse
 
@@ -63,19 +64,20 @@ def bootstrap(wh: Warehouse, landed_root: str, landed: dict[str, DataFrame]) ->
         ingest.seed_ledger(wh, spark.read.parquet(ledger_path))
     seed_dimensions(wh, landed_root)
     if wh._fs_exists(ledger_path):
-        for table_name, records in landed.items():
-            ingest.restore_earlier_loads(wh, records, table_name)
+        side_by_side(lambda table_name: ingest.restore_earlier_loads(wh, landed[table_name], table_name), landed)
     spark.range(1).write.mode("overwrite").parquet(marker)
 
 
 def run_ingest(wh: Warehouse, landed: dict[str, DataFrame], load_time: _dt.datetime) -> dict[str, DataFrame]:
-    """Load every pending file of the landed tables; returns rows written per table."""
-    written = {}
-    for table_name, records in landed.items():
+    """Load every pending file of the landed tables; returns rows written per table.
+
+    The tables' files are parsed side by side.  Loads follow one another, because each takes the next number.
+    """
+    def plan(table_name: str) -> ingest.LoadPlan:
         base = 0 if table_name == RATE_TABLE else max_key(ingest.committed_rows(wh, table_name), "sales_order_key")
-        plan = ingest.plan_load(records, table_name, wh.read("load_ledger"), base)
-        written[table_name] = ingest.run_load(wh, plan, ingest.next_load_id(wh), load_time)
-    return written
+        return ingest.plan_load(landed[table_name], table_name, wh.read("load_ledger"), base)
+
+    return {p.table_name: ingest.run_load(wh, p, ingest.next_load_id(wh), load_time) for p in side_by_side(plan, landed)}
 
 
 def run_curation(wh: Warehouse) -> dict[str, DataFrame]:
@@ -84,16 +86,13 @@ def run_curation(wh: Warehouse) -> dict[str, DataFrame]:
     rates = daily_rates(rate_source.withColumnsRenamed(
         {"stg_file_name": "file_name", "stg_last_modified": "file_modified"}))
     rates = checked_broadcast(rates)
-    out = {}
-    for spec in FEEDS.values():
-        source = ingest.read_source(wh, spec.source_table)
-        out[spec.curated_table] = wh.write_snapshot(curate(source, rates, spec), spec.curated_table)
-    return out
+    snapshots = side_by_side(lambda spec: wh.write_snapshot(curate(ingest.read_source(wh, spec.source_table), rates, spec), spec.curated_table), FEEDS.values())
+    return {spec.curated_table: rows for spec, rows in zip(FEEDS.values(), snapshots, strict=True)}
 
 
 def run_dimensions(wh: Warehouse, curated: DataFrame) -> dict[str, DataFrame]:
     """Append each dimension's new members; returns the whole dimensions."""
-    return {name: extend_dimension(wh, curated, name) for name in DIMENSION_ORDER}
+    return dict(zip(DIMENSION_ORDER, side_by_side(lambda name: extend_dimension(wh, curated, name), DIMENSION_ORDER), strict=True))
 
 
 def extend_dimension(wh: Warehouse, curated: DataFrame, name: str) -> DataFrame:

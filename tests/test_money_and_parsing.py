@@ -9,6 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import functions as F
 
 from orderstar.functions.money import default_rate, to_usd
+from orderstar.functions.parsing import parse_date
 from orderstar.sources.feeds import parse_fr, parse_in, parse_us, landed_records
 
 
@@ -112,3 +113,10 @@ def test_france_json_rules(spark):
     assert out[3].bad_field == "order_dt"
     assert all(out[i].bad_field == "_record" for i in (4, 5, 6))
     assert out[4].bad_value == "[1, 2]"
+
+
+def test_dates_are_taken_only_as_written(spark):
+    texts = ["2024-02-29", "2023-02-29", "2024-01-01\n", " 2024-01-01", "2024-1-1", None]
+    value, bad = parse_date(F.col("t"))
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(value.alias("v"), bad.alias("b")).collect()
+    assert [(str(r.v), r.b) for r in got] == [("2024-02-29", False), *[("None", True)] * 4, ("None", False)]

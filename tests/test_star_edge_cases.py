@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from orderstar.operators.keys import assign_keys, member_hash
 from orderstar.plans.curate import curate, union_feeds
 from orderstar.plans.dimensions import DIMENSIONS, calendar, load_dimension, new_dimension_rows
 from orderstar.plans.fact import check_star_keys, legacy_sales_fact, sales_fact
+from orderstar.plans.ingest import plan_rate_load
 from orderstar.plans.reports import promo_discount_depth
-from orderstar.schemas import FEEDS, SOURCE_COLUMNS
+from orderstar.schemas import FEEDS, RATE_COLUMNS, SOURCE_COLUMNS
+from orderstar.session import new_run_dir, side_by_side
 
 T1, T2 = dt.datetime(2020, 1, 5, 1), dt.datetime(2020, 1, 6, 1)
 D1, D2, D4 = dt.date(2020, 1, 1), dt.date(2020, 1, 2), dt.date(2020, 1, 4)
@@ -121,3 +124,21 @@ def test_discount_of_very_large_orders(spark):
     sales = spark.createDataFrame([("IN", "S", 4_000_000_000_000, 5_000_000, Decimal("0.00"))],
                                   "country string, promotion_code string, order_quantity bigint, local_unit_price bigint, local_total_order_amt decimal(10,2)")
     assert promo_discount_depth(sales).first().avg_discount == 1
+
+
+def test_a_load_parses_its_landed_records_once(spark):
+    # Made-up rates: the second file holds a malformed one.
+    rows = [(name, 1, T1, day, "1", "0.9", "1.3", "0.8", "80", "150") for name, day in (("a.csv", "2020-01-01"), ("b.csv", "2020-02-30"))]
+    folder = new_run_dir(spark, "landed")
+    spark.createDataFrame(rows, "file_name string, file_row bigint, file_modified timestamp_ntz, exchange_date string, "
+                                + ", ".join(f"{c} string" for c in RATE_COLUMNS)).write.parquet(folder)
+    plan = plan_rate_load(spark.read.parquet(folder), None)
+    assert [r.stg_file_name for r in plan.rows.collect()] == ["a.csv"]
+    assert [(r.file_name, r.bad_field) for r in plan.quarantine.collect()] == [("b.csv", "exchange_date")]
+    assert not any(folder in path for part in (plan.rows, plan.quarantine) for path in part.inputFiles())
+
+
+def test_independent_steps_run_side_by_side():
+    # Each step waits for the others, so one after another they would never end.
+    together = threading.Barrier(3, timeout=20)
+    assert side_by_side(lambda k: (together.wait(), k)[1], range(3)) == [0, 1, 2]
