@@ -17,6 +17,7 @@ from orderstar.operators.keys import member_hash
 from orderstar.plans import ingest
 from orderstar.plans.dimensions import DIMENSIONS, new_dimension_rows
 from orderstar.schemas import FEEDS, RATE_TABLE
+from orderstar.session import side_by_side
 from orderstar.warehouse import LAYERS, LOAD_TABLES, Warehouse
 
 PERSONAL = ["customer_name", "contact_no", "shipping_address"]
@@ -24,24 +25,23 @@ INACTIVE_DAYS = 365
 CUSTOMERS = DIMENSIONS["customer_dim"]
 
 
-def _identified(rows: DataFrame, country: str) -> DataFrame:
-    spec = FEEDS[country]
-    return rows.withColumns({"country": F.lit(spec.country), "region": F.lit(spec.region)}).withColumn("hash_key", member_hash(*CUSTOMERS.identity))
-
-
 def active_members(wh: Warehouse) -> DataFrame:
-    """Digests of the customers with a record, of any status, in the year up to the newest order date."""
+    """The customers with a record, of any status, in the year up to the newest order date."""
     seen = reduce(DataFrame.unionByName, [
-        _identified(ingest.read_source(wh, spec.source_table), c).groupBy("hash_key").agg(F.max("order_dt").alias("last_dt"))
-        for c, spec in FEEDS.items()]).checkpoint()
+        ingest.read_source(wh, spec.source_table).groupBy(*PERSONAL).agg(F.max("order_dt").alias("last_dt"))
+        .select(F.lit(spec.country).alias("country"), F.lit(spec.region).alias("region"), *PERSONAL, "last_dt")
+        for spec in FEEDS.values()]).checkpoint()
     newest = F.lit(seen.agg(F.max("last_dt")).first()[0]).cast("date")
-    return seen.where(F.datediff(newest, "last_dt") < INACTIVE_DAYS).select("hash_key").distinct()
+    return seen.where(F.datediff(newest, "last_dt") < INACTIVE_DAYS).withColumn("hash_key", member_hash(*CUSTOMERS.identity)).drop("last_dt")
 
 
 def _cleared(rows: DataFrame, country: str, active: DataFrame) -> DataFrame:
     """The rows with the personal values of all but active customers set to NULL."""
-    found = _identified(rows, country).join(active.withColumn("_active", F.lit(True)), "hash_key", "left")
-    return found.select(*[F.when(F.col("_active"), F.col(c)).alias(c) if c in PERSONAL else F.col(c) for c in rows.columns])
+    # Sorting by a number first is quicker than by three texts.
+    own = active.where(F.col("country") == country).select(F.xxhash64(*PERSONAL).alias("_hash"), *[F.col(c).alias(f"_{c}") for c in PERSONAL])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PERSONAL])
+    found = rows.join(own, (F.xxhash64(*PERSONAL) == F.col("_hash")) & same, "left")
+    return found.select(*[F.when(F.col("_hash").isNotNull(), F.col(c)).alias(c) if c in PERSONAL else F.col(c) for c in rows.columns])
 
 
 def erase_inactive_customers(wh: Warehouse, clean: Warehouse) -> DataFrame:
@@ -52,10 +52,13 @@ def erase_inactive_customers(wh: Warehouse, clean: Warehouse) -> DataFrame:
     apart may name anyone and lose their text.
     """
     active = active_members(wh).checkpoint()
-    for c, spec in FEEDS.items():
-        rows = ingest.committed_rows(wh, spec.source_table)
-        ingest.write_earlier_loads(clean, _cleared(rows, c, active), spec.source_table)
-        clean.write_snapshot(_cleared(wh.read(spec.curated_table), c, active), spec.curated_table)
+
+    def clear(country: str) -> None:
+        spec = FEEDS[country]
+        ingest.write_earlier_loads(clean, _cleared(ingest.committed_rows(wh, spec.source_table), country, active), spec.source_table)
+        clean.write_snapshot(_cleared(wh.read(spec.curated_table), country, active), spec.curated_table)
+
+    side_by_side(clear, FEEDS)
     ingest.write_earlier_loads(clean, ingest.committed_rows(wh, RATE_TABLE), RATE_TABLE)
 
     members, fact = wh.read("customer_dim"), wh.read("sales_fact")

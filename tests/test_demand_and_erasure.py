@@ -71,3 +71,11 @@ def test_erased_customers_leave_the_warehouse_and_their_sales_stay(spark, reques
 
     repeated = erasure.erase_inactive_customers(Warehouse(spark, new), Warehouse(spark, again))
     assert sorted(map(str, repeated.collect())) == sorted(map(str, found.collect()))
+
+
+def test_clearing_compares_customers_exactly(spark):
+    # Made-up customers: NULL equals NULL, and another country's namesake does not count.
+    schema = "customer_name string, contact_no string, shipping_address string"
+    rows = spark.createDataFrame([("a", None, "s"), (None, "a", "s"), ("b", "1", "s")], schema)
+    active = spark.createDataFrame([("IN", "a", None, "s"), ("FR", "b", "1", "s")], f"country string, {schema}")
+    assert sorted(map(str, map(tuple, erasure._cleared(rows, "IN", active).collect()))) == ["('a', None, 's')", "(None, None, None)", "(None, None, None)"]
