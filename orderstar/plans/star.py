@@ -165,6 +165,12 @@ def described_fact(tables: dict[str, DataFrame]) -> DataFrame:
                       "order_quantity", "local_total_order_amt", "local_tax_amt", "exchange_rate", "us_total_order_amt", "usd_tax_amt")
 
 
+def curated_snapshots(spark: SparkSession, warehouse_root: str) -> DataFrame:
+    """The curated rows of all countries that a built warehouse made its dimensions and fact from."""
+    wh = Warehouse(spark, warehouse_root)
+    return union_feeds(*[wh.read(spec.curated_table) for spec in FEEDS.values()])
+
+
 def star_tables(spark: SparkSession, warehouse_root: str) -> dict[str, DataFrame]:
     """The dimensions and the fact of a built warehouse."""
     wh = Warehouse(spark, warehouse_root)

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from orderstar import jobs
 from orderstar.operators.keys import assign_keys, member_hash
 from orderstar.plans.curate import curate, union_feeds
 from orderstar.plans.dimensions import DIMENSIONS, calendar, load_dimension, new_dimension_rows
@@ -142,3 +143,28 @@ def test_independent_steps_run_side_by_side():
     # Each step waits for the others, so one after another they would never end.
     together = threading.Barrier(3, timeout=20)
     assert side_by_side(lambda k: (together.wait(), k)[1], range(3)) == [0, 1, 2]
+
+
+def _landed_folder(spark):
+    """Made-up US orders, one of them without a date and one with a repeated name, and empty tables of everything else."""
+    folder, lineage = new_run_dir(spark, "landed"), "file_name string, file_row bigint, file_modified timestamp_ntz, "
+    texts = "order_id string, customer_name string, mobile_key string, "
+    amounts = "order_quantity {0}, unit_price {0}, order_value {0}, promotion_code string, final_order_amount {1}, tax_amount {1}, order_dt {2}, "
+    states = "payment_status string, shipping_status string, payment_method string, payment_provider string, {} string, shipping_address string"
+    schemas = {
+        "in_order_feed": lineage + texts + amounts.format("string", "string", "string") + states.format("mobile"),
+        "us_order_feed": lineage + texts + amounts.format("bigint", "double", "date") + states.format("phone"),
+        "fr_order_feed": lineage + "record string",
+        "fx_rates": lineage + "exchange_date string, " + ", ".join(f"{c} string" for c in RATE_COLUMNS),
+    }
+    orders = [("f.parquet", n, T1, f"U{n}", "C", "B/M/C/8GB/128GB", 1, 10, 10, promo, 10.0 * n, 1.0, day, "Paid", "Delivered", "Card", "P", phone, "a")
+              for n, promo, day, phone in [(1, "S", D1, "1"), (2, "S", D2, "2"), (3, None, D2, "2"), (4, "S", None, "1")]]
+    for name, schema in schemas.items():
+        spark.createDataFrame(orders if name == "us_order_feed" else [], schema).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_reconciliation_reads_the_snapshots_of_the_build(spark, monkeypatch):
+    monkeypatch.setattr(jobs.cur, "curated_sales", None)
+    row, = jobs.fact_curated_reconciliation(spark, _landed_folder(spark)).collect()
+    assert tuple(row) == ("US", 4, Decimal("100.00000000"), 1, 3, Decimal("60.00000000"), True)
