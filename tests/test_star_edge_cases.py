@@ -168,3 +168,10 @@ def test_reconciliation_reads_the_snapshots_of_the_build(spark, monkeypatch):
     monkeypatch.setattr(jobs.cur, "curated_sales", None)
     row, = jobs.fact_curated_reconciliation(spark, _landed_folder(spark)).collect()
     assert tuple(row) == ("US", 4, Decimal("100.00000000"), 1, 3, Decimal("60.00000000"), True)
+
+
+def test_legacy_lookup_reads_the_snapshots_of_the_build(spark, monkeypatch):
+    monkeypatch.setattr(jobs.cur, "curated_sales", None)
+    rows = jobs.sales_fact_legacy_lookup(spark, _landed_folder(spark)).collect()
+    # Two members share the name, so each dated order with a promotion appears twice.
+    assert sorted(r.order_code for r in rows) == ["U1", "U1", "U2", "U2"]
