@@ -7,8 +7,6 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_D0 = "decimal(38,0)"
-
 
 def default_rate(rate: Column, default: Decimal | None = Decimal(1)) -> Column:
     """The rate, or ``default`` when it is missing (``None`` keeps it missing).
@@ -33,22 +31,13 @@ def exact_change(later: str, earlier: str) -> Column:
 def to_usd(amount: Column, rate: Column) -> Column:
     """``amount / rate`` rounded half away from zero to 8 places, as decimal(23,8).
 
-    ``amount`` has 2 decimals and ``rate`` at most 7, so the quotient scaled
-    by 10^8 is the integer division of A * 10^13 by R, with A and R the
-    unscaled values.  Spark's decimal division rounds its quotient at a fixed
-    scale, which can carry a ...4999 tail over a rounding boundary; computing
-    the remainder with whole numbers decides the last place exactly.  Division
-    by a zero rate raises under ANSI mode.
+    ``amount`` is a decimal(10,2) and ``rate`` a decimal(15,7), so the quotient
+    scaled by 10^8 is A * 10^13 / R, with A and R their unscaled values.  Typed
+    as decimal(23,0) and decimal(15,0), Spark keeps 15 places of it.  A fraction
+    with a divisor below 10^15 that is less than a half stays less than a half
+    at 15 places, so the second rounding decides the last place exactly.
+    Division by a zero rate raises under ANSI mode.
     """
-    a_int = (F.abs(amount) * 100).cast(_D0)
-    r_int = (F.abs(rate) * 10_000_000).cast(_D0)
-    numer = a_int * F.lit(10 ** 13).cast(_D0)
-    guess = F.floor(numer / r_int).cast(_D0)
-    rem = (numer - guess * r_int).cast(_D0)
-    # The rounded quotient can only overshoot by one unit.
-    quotient = F.when(rem < 0, guess - 1).otherwise(guess)
-    rem = F.when(rem < 0, rem + r_int).otherwise(rem)
-    rounded = F.when(rem * 2 >= r_int, quotient + 1).otherwise(quotient)
-    negative = (amount < 0) != (rate < 0)
-    signed = F.when(negative, -rounded).otherwise(rounded)
-    return (signed.cast("decimal(23,0)") * F.lit(Decimal("0.00000001"))).cast("decimal(23,8)")
+    numer = (amount * F.lit(Decimal(10 ** 15))).cast("decimal(23,0)")
+    quotient = numer / (rate * F.lit(Decimal(10 ** 7))).cast("decimal(15,0)")
+    return (F.round(quotient, 0).cast("decimal(23,0)") * F.lit(Decimal("0.00000001"))).cast("decimal(23,8)")

@@ -103,6 +103,12 @@ def _parse(landed: DataFrame, table_name: str) -> ParsedFeed:
     return parse_feed(landed, country, store=True) if country else parse_rates(landed, store=True)
 
 
+def _parse_landed(landed: DataFrame, table_name: str) -> ParsedFeed:
+    """Landed records parsed; the US ones come typed, so reading them again costs less than storing them."""
+    us = FEEDS["US"].source_table
+    return parse_feed(landed, "US") if table_name == us else _parse(landed, table_name)
+
+
 def plan_load(landed: DataFrame, table_name: str, ledger: DataFrame | None, key_base: int = 0) -> LoadPlan:
     """Plan a table's load from its landed records.
 
@@ -110,7 +116,7 @@ def plan_load(landed: DataFrame, table_name: str, ledger: DataFrame | None, key_
     """
     pending = pending_files(file_versions(landed), ledger, table_name).cache()
     own = landed.join(checked_broadcast(pending.select("file_name")), "file_name", "left_semi")
-    return LoadPlan(table_name, _parse(own, table_name), pending, key_base)
+    return LoadPlan(table_name, _parse_landed(own, table_name), pending, key_base)
 
 
 def plan_sales_load(landed: DataFrame, country: str, ledger: DataFrame | None, key_base: int = 0) -> LoadPlan:
@@ -288,6 +294,6 @@ def restore_earlier_loads(wh: Warehouse, landed: DataFrame, table_name: str) ->
         wh.read("load_ledger").filter((F.col("table_name") == table_name) & (F.col("status") == LOADED))
         .join(file_versions(landed), ["file_name", "file_modified"], "left_semi")
         .groupBy("file_name").agg(F.max("load_id").alias("load_id")))
-    restored = _parse(landed.join(loaded, "file_name", "left_semi"), table_name).well_formed.join(loaded, "file_name")
+    restored = _parse_landed(landed.join(loaded, "file_name", "left_semi"), table_name).well_formed.join(loaded, "file_name")
     rows = rate_rows(restored, ("load_id",)) if table_name == RATE_TABLE else source_rows(restored, 0, ("load_id",))
     write_earlier_loads(wh, rows, table_name)

@@ -36,6 +36,15 @@ def test_to_usd_matches_exact_rounding(spark):
     assert str(df.select(to_usd(F.col("a"), F.col("r")).alias("u")).schema["u"].dataType) == "DecimalType(23,8)"
 
 
+def test_to_usd_next_to_a_half(spark):
+    # Unscaled amounts and rates whose quotient is as close to a half of the last place as any can be.
+    cases = [(50, 999999999999999), (7961720049, 999999999874399), (6074972445, 999999999176951), (5499999445, 999999999090909)]
+    df = spark.createDataFrame([(Decimal(a).scaleb(-2) * sign, Decimal(r).scaleb(-7)) for a, r in cases for sign in (1, -1)], "a decimal(10,2), r decimal(15,7)")
+    for row in df.withColumn("usd", to_usd(F.col("a"), F.col("r"))).collect():
+        a, r = int(abs(row.a) * 100), int(row.r * 10 ** 7)
+        assert int(abs(row.usd).scaleb(8)) == (2 * a * 10 ** 13 + r) // (2 * r) and (row.usd < 0) == (row.a < 0), row
+
+
 def test_missing_rate_defaults_to_one(spark):
     df = spark.createDataFrame([(Decimal("500.00"), None)], "a decimal(10,2), r decimal(10,7)")
     row = df.select(default_rate(F.col("r")).alias("rate"),

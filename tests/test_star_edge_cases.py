@@ -13,10 +13,11 @@ from orderstar.operators.keys import assign_keys, member_hash
 from orderstar.plans.curate import curate, union_feeds
 from orderstar.plans.dimensions import DIMENSIONS, calendar, load_dimension, new_dimension_rows
 from orderstar.plans.fact import check_star_keys, legacy_sales_fact, sales_fact
-from orderstar.plans.ingest import plan_rate_load
+from orderstar.plans.ingest import plan_rate_load, plan_sales_load
 from orderstar.plans.reports import promo_discount_depth
 from orderstar.schemas import FEEDS, RATE_COLUMNS, SOURCE_COLUMNS
 from orderstar.session import new_run_dir, side_by_side
+from orderstar.sources import feeds
 
 T1, T2 = dt.datetime(2020, 1, 5, 1), dt.datetime(2020, 1, 6, 1)
 D1, D2, D4 = dt.date(2020, 1, 1), dt.date(2020, 1, 2), dt.date(2020, 1, 4)
@@ -175,3 +176,10 @@ def test_legacy_lookup_reads_the_snapshots_of_the_build(spark, monkeypatch):
     rows = jobs.sales_fact_legacy_lookup(spark, _landed_folder(spark)).collect()
     # Two members share the name, so each dated order with a promotion appears twice.
     assert sorted(r.order_code for r in rows) == ["U1", "U1", "U2", "U2"]
+
+
+def test_typed_records_load_without_a_stored_copy(spark, monkeypatch):
+    monkeypatch.setattr(feeds, "stored", None)
+    plan = plan_sales_load(spark.read.parquet(f"{_landed_folder(spark)}/us_order_feed.parquet"), "US", None)
+    assert sorted(r.order_id for r in plan.rows.collect()) == ["U1", "U2", "U3", "U4"]
+    assert plan.rejected.isEmpty() and plan.quarantine.isEmpty()
