@@ -147,7 +147,7 @@ def test_independent_steps_run_side_by_side():
 
 
 def _landed_folder(spark):
-    """Made-up US orders, one of them without a date and one with a repeated name, and empty tables of everything else."""
+    """Made-up US orders, one without a date, of two customers who share a name, and empty tables of everything else."""
     folder, lineage = new_run_dir(spark, "landed"), "file_name string, file_row bigint, file_modified timestamp_ntz, "
     texts = "order_id string, customer_name string, mobile_key string, "
     amounts = "order_quantity {0}, unit_price {0}, order_value {0}, promotion_code string, final_order_amount {1}, tax_amount {1}, order_dt {2}, "
