sales_fact_legacy_lookup: look customers up last

Symptom: Namesakes multiplied every order before the other five lookups ran, and orders without a promotion code were carried through the largest join only to be dropped.
Evidence: With tables ten times sf0.1 on 8 local cores, the lookups over a finished star took 76 to 80 CPU seconds, shuffled 90 MB and held 208 MB in their largest task (Spark event log, repeated runs).
Fix: The customer lookup now comes after the others, so it sees only the orders that they keep, with keys in place of texts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2859 -> 2028 s, shuffle 4.82 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 6.95 -> 6.97 GB, longest task 50 -> 29 s, peak JVM execution memory of a task 361 -> 323 MB; at 6 GB of input CPU 16748 -> 10684 s, shuffle 29.03 -> 27.57 GB, spill 0.29 -> 0.54 GB, read 42.60 -> 42.68 GB, longest task 102 -> 76 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -35,11 +35,10 @@ LOOKUPS = {
 }
 
 # The original load's lookups: plain equality, customers by three attributes,
-# promotions by the raw code (so orders without a code find nothing).
+# promotions by the raw code (so orders without a code find nothing).  Customers come
+# last, because namesakes multiply the orders that the other lookups leave.
 LEGACY_LOOKUPS = {
     "date_id_fk": ("date_dim", ["order_dt"], ["order_dt"]),
-    "customer_id_fk": ("customer_dim", ["customer_name", "region", "country"],
-                       ["customer_name", "region", "country"]),
     "payment_id_fk": ("payment_dim",
                       ["payment_method", "payment_provider", "country", "region"],
                       ["payment_method", "payment_provider", "country", "region"]),
@@ -47,6 +46,8 @@ LEGACY_LOOKUPS = {
     "promo_code_id_fk": ("promo_code_dim", ["promotion_code", "country", "region"],
                          ["promo_code", "country", "region"]),
     "region_id_fk": ("region_dim", ["country", "region"], ["country", "region"]),
+    "customer_id_fk": ("customer_dim", ["customer_name", "region", "country"],
+                       ["customer_name", "region", "country"]),
 }
 
 

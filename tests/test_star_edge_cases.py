@@ -80,6 +80,13 @@ def test_default_and_legacy_fact_totals(spark):
     assert len({r.order_id_pk for r in legacy}) == 4
 
 
+def test_legacy_lookup_multiplies_only_orders_that_the_other_lookups_keep(spark):
+    sales = union_feeds(curate(_source(spark), _rates(spark), FEEDS["IN"]))
+    plan = legacy_sales_fact(sales, _dims(sales))._jdf.queryExecution().analyzed().toString()
+    last_join = next(line for line in plan.splitlines() if "Join Inner" in line)
+    assert "customer_name" in last_join
+
+
 def test_dimension_members_and_reruns(spark):
     sales = spark.createDataFrame(
         [("a", None, "k/2", "IN", "APAC"), (None, "a", "b/m/c/8GB/128GB", "IN", "APAC"),
