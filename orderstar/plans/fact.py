@@ -123,12 +123,16 @@ def check_star_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         bad = per_key.agg(F.coalesce(F.sum(F.when(F.col(key).isNull() | (F.col("n") > 1), F.col("n"))),
                                      F.lit(0)).cast("bigint").alias("bad_rows"))
         checks.append(bad.select(F.lit(f"pk_{name}").alias("check_name"), "bad_rows"))
-    for fk, (dim_name, _, _) in LOOKUPS.items():
-        key = DIMENSIONS[dim_name].key
-        keys = dims[dim_name].select(F.col(key).alias(fk)).distinct()
-        orphans = fact.select(fk).join(keys, fk, "left_anti")
-        bad = orphans.agg(F.count(F.lit(1)).cast("bigint").alias("bad_rows"))
-        checks.append(bad.select(F.lit(f"fk_{fk}").alias("check_name"), "bad_rows"))
+    # One pass over the fact serves all small dimensions.  Customers have their own, so that
+    # a join too large to broadcast shuffles no other column.
+    for fks in [fk for fk in LOOKUPS if fk != "customer_id_fk"], ["customer_id_fk"]:
+        found = fact.select(*fks)
+        for fk in fks:
+            dim_name = LOOKUPS[fk][0]
+            keys = dims[dim_name].select(F.col(DIMENSIONS[dim_name].key).alias(fk)).distinct()
+            found = found.join(keys.withColumn(f"_{fk}", F.lit(True)), fk, "left")
+        bad = found.agg(*[F.count_if(F.col(f"_{fk}").isNull()).alias(f"fk_{fk}") for fk in fks])
+        checks.append(bad.unpivot([], bad.columns, "check_name", "bad_rows"))
     return reduce(DataFrame.unionByName, checks)
 
 

@@ -110,6 +110,9 @@ def build_star_schema(spark: SparkSession, landed_root: str, warehouse_root: str
     load_time = load_time or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     wh = Warehouse(spark, warehouse_root)
     landed = landed_tables(spark, landed_root)
+    for records in landed.values():
+        # Earlier loads and pending files are both told by these; Spark uses the cached rows for either.
+        ingest.file_versions(records).cache()
     bootstrap(wh, landed_root, landed)
     return finish_star(wh, run_ingest(wh, landed, load_time), checks)
 
@@ -141,16 +144,17 @@ def finish_star(wh: Warehouse, written: dict[str, DataFrame], checks: bool = Tru
     union = union_feeds(*curated.values())
     dims = run_dimensions(wh, union)
     fact = wh.write_snapshot(sales_fact(union, dims), "sales_fact")
-    _log.warning("%d curated orders without a date are not in the sales fact", union.filter("order_dt IS NULL").count())
+    tables = {**written, **curated, **dims, "sales_fact": fact}
+    undated = {name: F.count_if(F.col("order_dt").isNull()) for name in curated}
+    counts = reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("row_count"), undated.get(name, F.lit(0).cast("bigint")).alias("undated"))
+        .select(F.lit(name).alias("table_name"), "row_count", "undated") for name, df in tables.items()]).collect()
+    _log.warning("%d curated orders without a date are not in the sales fact", sum(r.undated for r in counts))
     if checks:
         bad = check_star_keys(fact, dims).filter("bad_rows > 0").collect()
         if bad:
             raise RuntimeError(f"star schema key checks failed: {bad}")
-    tables = {**written, **curated, **dims, "sales_fact": fact}
-    counts = [df.agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()]
-    return spark.createDataFrame(reduce(DataFrame.unionByName, counts).collect(),
-                                 "table_name string, row_count bigint")
+    return spark.createDataFrame([(r.table_name, r.row_count) for r in counts], "table_name string, row_count bigint")
 
 
 def described_fact(tables: dict[str, DataFrame]) -> DataFrame:

@@ -12,7 +12,7 @@ from orderstar import jobs
 from orderstar.operators.keys import assign_keys, member_hash
 from orderstar.plans.curate import curate, union_feeds
 from orderstar.plans.dimensions import DIMENSIONS, calendar, load_dimension, new_dimension_rows
-from orderstar.plans.fact import check_star_keys, legacy_sales_fact, sales_fact
+from orderstar.plans.fact import LOOKUPS, check_star_keys, legacy_sales_fact, sales_fact
 from orderstar.plans.ingest import plan_rate_load, plan_sales_load
 from orderstar.plans.reports import promo_discount_depth
 from orderstar.schemas import FEEDS, RATE_COLUMNS, SOURCE_COLUMNS
@@ -80,6 +80,18 @@ def test_default_and_legacy_fact_totals(spark):
     assert len({r.order_id_pk for r in legacy}) == 4
 
 
+def test_key_checks_read_the_fact_three_times_and_count_every_bad_row(spark):
+    # Made-up keys: member 1 is stored twice, and the fact also refers to an unknown member and to none.
+    dims = {name: spark.createDataFrame([(1,), (1,), (2,)], f"{spec.key} bigint") for name, spec in DIMENSIONS.items()}
+    folder = new_run_dir(spark, "fact")
+    spark.createDataFrame([(n, *[key] * len(LOOKUPS)) for n, key in ((7, 1), (7, 2), (8, 3), (None, 3), (9, None))],
+                          ", ".join(f"{c} bigint" for c in ["order_id_pk", *LOOKUPS])).write.parquet(folder)
+    checks = check_star_keys(spark.read.parquet(folder), dims)
+    assert {r.check_name: r.bad_rows for r in checks.collect()} == {
+        **{f"pk_{name}": 2 for name in dims}, "pk_sales_fact": 3, **{f"fk_{fk}": 3 for fk in LOOKUPS}}
+    assert checks._jdf.queryExecution().optimizedPlan().toString().count("Relation [order_id_pk") == 3
+
+
 def test_legacy_lookup_multiplies_only_orders_that_the_other_lookups_keep(spark):
     sales = union_feeds(curate(_source(spark), _rates(spark), FEEDS["IN"]))
     plan = legacy_sales_fact(sales, _dims(sales))._jdf.queryExecution().analyzed().toString()
